@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 from utxolake.sources.tables import LEDGER_TABLES, table_path
 
@@ -43,8 +44,18 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    if isinstance(v, Row):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    return v
+
+
 def spark_rows(df):
-    return [{k: r[k] for k in df.columns} for r in df.collect()]
+    return [{k: _plain(r[k]) for k in df.columns} for r in df.collect()]
 
 
 def assert_same(df, folder: str, sql: str, columns=None):

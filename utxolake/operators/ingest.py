@@ -150,9 +150,3 @@ txs AS (
   SELECT *, CASE WHEN fee IS NOT NULL AND vsize > 0 THEN fee / vsize END AS feerate
   FROM ingested)
 """
-
-INGEST_BLOCKS_SQL = INGESTED_CTES_SQL + """
-SELECT txid, block_height, ts, size, vsize, weight, fee, feerate, inputs_count, outputs_count,
-       is_rbf, coinjoin_score, equal_output, likely_change_index, notes
-FROM txs
-"""

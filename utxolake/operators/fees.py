@@ -42,9 +42,16 @@ def parent_values(parents: DataFrame) -> DataFrame:
     )
 
 
-def input_totals(txs: DataFrame, parents: DataFrame | None = None) -> DataFrame:
-    """Per non-coinbase txid: number of unresolved inputs and resolved input total."""
-    parents = txs if parents is None else parents
+def input_totals(txs: DataFrame, parents: DataFrame | None = None,
+                 parent_vals: DataFrame | None = None) -> DataFrame:
+    """Per non-coinbase txid: number of unresolved inputs and resolved input total.
+
+    Parents are looked up in ``parent_vals`` ((p_txid, p_sats) rows, e.g. a
+    stored table) when given, else in ``parents`` (transaction rows with
+    ``vout``), else in ``txs`` itself.
+    """
+    if parent_vals is None:
+        parent_vals = parent_values(txs if parents is None else parents)
     spends = txs.filter(~is_coinbase("vin")).select(
         "txid", F.explode("vin").alias("input")
     ).select(
@@ -53,9 +60,7 @@ def input_totals(txs: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         F.col("input.vout").alias("prev_vout"),
     )
     keyed = spends.filter(F.col("prev_txid").isNotNull())
-    looked_up = keyed.join(
-        parent_values(parents), keyed["prev_txid"] == F.col("p_txid"), "left"
-    )
+    looked_up = keyed.join(parent_vals, keyed["prev_txid"] == F.col("p_txid"), "left")
     ok = (
         F.col("p_sats").isNotNull()
         & F.col("prev_vout").isNotNull()
@@ -105,9 +110,10 @@ def defaulted_sizes(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def with_fees(txs: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+def with_fees(txs: DataFrame, parents: DataFrame | None = None,
+              parent_vals: DataFrame | None = None) -> DataFrame:
     """Add ``fee`` (bigint satoshi) and ``feerate`` (double) to ledger rows."""
-    totals = input_totals(txs, parents)
+    totals = input_totals(txs, parents, parent_vals)
     sizes = defaulted_sizes(txs)
     joined = txs.join(totals, "txid", "left")
     fee = fee_from(is_coinbase("vin"), F.col("unresolved"), F.col("in_sat"), output_total_sat("vout"))

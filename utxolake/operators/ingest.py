@@ -37,14 +37,17 @@ def ingest_transactions(
     ledger_rows: DataFrame,
     parents: DataFrame | None = None,
     extra_heuristics=None,
+    parent_vals: DataFrame | None = None,
 ) -> DataFrame:
     """Compute the stored columns for each ledger row.
 
     ``parents`` are the transactions whose outputs inputs may spend (defaults
     to ``ledger_rows`` itself, which covers parents in the same block).
     ``extra_heuristics`` adds registered heuristics as extra columns.
+    ``parent_vals`` are stored (p_txid, p_sats) rows used instead of
+    ``parents`` (the incremental ingest keeps them as a table).
     """
-    with_fee = with_fees(ledger_rows, parents)
+    with_fee = with_fees(ledger_rows, parents, parent_vals)
     sizes = defaulted_sizes(with_fee)
     heur = all_heuristic_columns("vin", "vout", extra=extra_heuristics or {})
     cols = [

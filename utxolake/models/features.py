@@ -96,7 +96,9 @@ def mixing_label_col() -> Column:
     return (F.col("equal_output_int") == 1) & (F.col("coinjoin_score") > MIXING_SCORE_THRESHOLD)
 
 
-def is_test_row(txid: Column = F.col("txid")) -> Column:
+def is_test_row(txid: Column | None = None) -> Column:
+    """True for rows of the test split (one fifth of the md5 space of txid || salt)."""
+    txid = F.col("txid") if txid is None else txid
     return F.md5(F.concat(txid, F.lit(SPLIT_SALT))) < F.lit(TEST_HASH_BOUND)
 
 

@@ -196,14 +196,14 @@ def cluster_dist_job(spark: SparkSession, folder: str) -> DataFrame:
 def ml_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     feats = _features(spark, folder)
     model = fit_isolation_forest(feats, ANOMALY_FEATURES)
-    return model.predict(feats).select("txid", "prediction", "is_anomaly")
+    return model.predict(feats.select("txid", *ANOMALY_FEATURES)).select("txid", "prediction", "is_anomaly")
 
 
 def pay_deviation(scored: DataFrame) -> DataFrame:
     """Mean actual and predicted fee rate; rows paying above / below prediction by more than one std."""
-    std = scored.select(F.stddev_samp("feerate")).scalar()
+    std = F.col("std")
     diff = F.col("feerate") - F.col("predicted_feerate")
-    return scored.agg(
+    return scored.withColumn("std", scored.select(F.stddev_samp("feerate")).scalar()).agg(
         F.avg("feerate").alias("avg_actual_feerate"),
         F.avg("predicted_feerate").alias("avg_predicted_feerate"),
         F.count_if(diff > std).alias("overpaying"),
@@ -246,7 +246,7 @@ def top_anomaly(scored: DataFrame, n: int = TOP_N) -> DataFrame:
 def top_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     feats = _features(spark, folder)
     model = fit_isolation_forest(feats, ANOMALY_FEATURES)
-    return top_anomaly(model.predict(feats).join(feats.select("txid", "feerate"), "txid"))
+    return top_anomaly(model.predict(feats.select("txid", *ANOMALY_FEATURES)))
 
 
 def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,8 +376,7 @@ def score(feats: DataFrame, models: dict) -> DataFrame:
         else:
             out = out.withColumn(spec.output, F.lit(None).cast("double" if name != "clustering" else "int"))
     if "anomaly" in models:
-        flags = models["anomaly"].predict(out).select("txid", "is_anomaly", "score")
-        out = out.join(flags, "txid", "left")
+        out = models["anomaly"].predict(out).drop("prediction")
     else:
         out = out.withColumn("is_anomaly", F.lit(None).cast("boolean")).withColumn(
             "score", F.lit(None).cast("double"))

@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from utxolake.functions.heuristics import MIXING_SCORE_THRESHOLD
 from utxolake.models import pipelines as P
+from utxolake.models.dbscan import dbscan, standardize
 from utxolake.models.features import (
     ANOMALY_FEATURES,
+    CLUSTER_FEATURES,
     engineer_features,
     scenario_features,
     with_split,
@@ -158,6 +160,17 @@ def ml_kmeans_job(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("txid", "cluster", F.lit(sil).alias("silhouette"))
 
 
+def dbscan_assignments(feats: DataFrame) -> DataFrame:
+    """DBSCAN (eps 0.5, 5 points) over the clustering features scaled on the same rows."""
+    scaled = standardize(feats.select("txid", *CLUSTER_FEATURES), CLUSTER_FEATURES)
+    return dbscan(scaled, "txid", "x")
+
+
+def ml_dbscan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Density cluster of every transaction (-1 for noise) and whether it is a core point."""
+    return dbscan_assignments(_features(spark, folder))
+
+
 def cluster_stats(scored: DataFrame) -> DataFrame:
     return scored.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),

@@ -191,6 +191,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
+def _same_edges(x: DataFrame, y: DataFrame) -> bool:
+    """True when two distinct (a, b) edge sets are equal: one join, stopped at the first difference."""
+    both = x.withColumn("_x", F.lit(True)).join(y.withColumn("_y", F.lit(True)), ["a", "b"], "full_outer")
+    return both.filter(F.col("_x").isNull() | F.col("_y").isNull()).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component): component = the smallest node of each connected component.
 
@@ -200,7 +206,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     e = edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        same = _same_edges(nxt, e)
         e = nxt
         if same:
             break

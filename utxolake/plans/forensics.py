@@ -1,8 +1,18 @@
-"""Forensics jobs over a folder: spend edges, taint tracing, address clusters."""
+"""Forensics jobs over a folder: spend edges, taint tracing, address clusters, address reuse.
+
+Address reuse counts, per receiving address, the transactions paying to it,
+its outputs, the satoshi received and the first and last height.  Reusing an
+address links payments to one owner, and the most reused addresses are
+usually services.  A hot address (a third of all outputs) is one group key:
+the outputs are first reduced per (address, txid) and then per address, both
+with map-side partial aggregation, so the task that finishes that address
+receives one partial row per map task, not its outputs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from utxolake.functions.heuristics import heuristic_columns
 from utxolake.operators.graph import (
@@ -15,6 +25,7 @@ from utxolake.operators.graph import (
 )
 from utxolake.operators.ingest import INGESTED_CTES_SQL
 from utxolake.plans.transactions import ledger_from
+from utxolake.sources.blocks import explode_outputs
 
 TAINT_HOPS = 3
 
@@ -42,6 +53,28 @@ def addr_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return address_clusters(input_addresses(heur, spend_edges(txs)))
 
 
+def address_reuse(ledger_rows: DataFrame) -> DataFrame:
+    """(address, receiving_txs, outputs, received_sat, first_height, last_height, reused)."""
+    outs = explode_outputs(ledger_rows).filter(F.col("address").isNotNull())
+    per_tx = outs.groupBy("address", "txid").agg(
+        F.count(F.lit(1)).alias("outputs"),
+        F.sum("value_sat").alias("received_sat"),
+        F.min("block_height").alias("first_height"),
+        F.max("block_height").alias("last_height"),
+    )
+    return per_tx.groupBy("address").agg(
+        F.count(F.lit(1)).alias("receiving_txs"),
+        F.sum("outputs").alias("outputs"),
+        F.sum("received_sat").alias("received_sat"),
+        F.min("first_height").alias("first_height"),
+        F.max("last_height").alias("last_height"),
+    ).withColumn("reused", F.col("receiving_txs") > 1)
+
+
+def address_reuse_job(spark: SparkSession, folder: str) -> DataFrame:
+    return address_reuse(ledger_from(spark, folder))
+
+
 # -- DuckDB statements --------------------------------------------------------
 
 SPEND_EDGES_SQL = INGESTED_CTES_SQL + """
@@ -62,3 +95,10 @@ reach AS (
   SELECT txid, min(hop) AS hop FROM r GROUP BY txid)
 SELECT txid, CAST(hop AS INTEGER) AS hop FROM reach
 """
+
+ADDRESS_REUSE_SQL = INGESTED_CTES_SQL + """
+SELECT address, count(DISTINCT txid) AS receiving_txs, count(*) AS outputs, sum(sat) AS received_sat,
+       min(block_height) AS first_height, max(block_height) AS last_height,
+       count(DISTINCT txid) > 1 AS reused
+FROM outs WHERE address IS NOT NULL GROUP BY address
+"""

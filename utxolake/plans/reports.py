@@ -2,7 +2,9 @@
 
 Global figures are single aggregations (partial aggregates per task, one tiny
 final merge).  Shares of the whole use the total as a scalar subquery instead
-of an unpartitioned window, so no step gathers rows into one partition.
+of an unpartitioned window, so no step gathers rows into one partition; where
+a report already groups the rows, the total is summed from the groups, whose
+shuffle the subquery reuses, instead of counting the transactions again.
 Exact percentiles use Spark's ``percentile``, whose buffer holds a count per
 distinct value, not the rows; histograms compute a bin index per row with
 arithmetic and count per bin, never a range join against the bin table.
@@ -30,11 +32,6 @@ def flag(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 
 
-def scalar_count(df: DataFrame) -> Column:
-    """Row count of ``df`` as a scalar subquery column."""
-    return df.select(F.count(F.lit(1))).scalar()
-
-
 def overview(txs: DataFrame) -> DataFrame:
     return txs.agg(
         F.count(F.lit(1)).alias("tx_count"),
@@ -55,7 +52,7 @@ def io_patterns(txs: DataFrame, k: int = TOP_PATTERNS) -> DataFrame:
         "outputs_count",
         F.concat(F.col("inputs_count").cast("string"), F.lit("→"), F.col("outputs_count").cast("string")).alias("label"),
         "count",
-        (F.col("count") * 100.0 / scalar_count(txs)).alias("pct"),
+        (F.col("count") * 100.0 / groups.select(F.sum("count")).scalar()).alias("pct"),
     )
 
 
@@ -216,7 +213,7 @@ def size_hist(txs: DataFrame, bins: int = SIZE_BINS, cut: float = 0.95) -> DataF
 
 def block_timeline(txs: DataFrame) -> DataFrame:
     per_block = txs.groupBy("block_height").agg(F.count(F.lit(1)).alias("tx_count"))
-    blocks = txs.select(F.countDistinct("block_height")).scalar()
+    blocks = per_block.select(F.count(F.lit(1))).scalar()
     return per_block.select("block_height", "tx_count", blocks.alias("blocks"))
 
 

@@ -7,6 +7,7 @@ ledger row; fees need the outpoint join of :mod:`utxolake.operators.fees`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,10 +124,18 @@ def parent_fetch_job(spark: SparkSession, folder: str, min_height: int = 800_000
 
 
 def ingest_blocks(spark: SparkSession, chain_txs: DataFrame, tx_path: str, heur_path: str) -> None:
-    """Ingest block rows into the transaction and heuristics tables (append-if-absent)."""
-    ingested = ingest_chain(chain_txs)
-    append_new(spark, transaction_table(ingested), tx_path, "txid", order_by=["block_height"])
-    append_new(spark, heuristics_table(ingested), heur_path, "txid")
+    """Ingest block rows into the transaction and heuristics tables (append-if-absent).
+
+    The ingested rows (no input or output arrays) are kept for the two writes,
+    so the ledger dedup and the fee join run once; lost cached blocks are
+    recomputed from the plan.
+    """
+    ingested = ingest_chain(chain_txs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_new(spark, transaction_table(ingested), tx_path, "txid", order_by=["block_height"])
+        append_new(spark, heuristics_table(ingested), heur_path, "txid")
+    finally:
+        ingested.unpersist()
 
 
 def read_ingested(spark: SparkSession, tx_path: str, heur_path: str) -> DataFrame:

@@ -141,13 +141,15 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
         .checkpoint()
     )
     cells = points.groupBy("cell").agg(F.sum("w").alias("cell_w")).checkpoint()
+    # one walk over all occupied cells serves the neighbour counts and the cell graph
+    around = neighbour_cells(cells, cells, dims).checkpoint()
 
     # core points: dense cells wholesale, sparse cells by counting neighbours
     sparse = points.join(cells.filter(F.col("cell_w") < min_points), "cell")
     near, far = _box_dist2_exprs("x", "other", side)
     probes = (
         sparse.select("cell", "x", "cell_w")
-        .join(neighbour_cells(sparse, cells, dims), "cell")
+        .join(around, "cell")
         .filter(F.col("other") != F.col("cell"))
         .select("cell", "x", "other", near.alias("near2"), far.alias("far2"))
         .filter(F.col("near2") <= eps2)
@@ -177,11 +179,15 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
         .select("cell", "x")
         .checkpoint()
     )
-    core_cells = core.select("cell").distinct().checkpoint()
+    core_cells = core.select("cell").distinct()
 
     # edges between cells holding core points: box bound first, then a semi-join on distance
     cnear, cfar = _box_dist2_exprs("x", "other", side)
-    pairs = neighbour_cells(core_cells, core_cells, dims).filter(F.col("cell") < F.col("other"))
+    pairs = (
+        around.filter(F.col("cell") < F.col("other"))
+        .join(core_cells, "cell", "left_semi")
+        .join(core_cells.withColumnRenamed("cell", "other"), "other", "left_semi")
+    )
     cprobe = (
         core.join(pairs, "cell")
         .select("cell", "x", "other", cnear.alias("near2"), cfar.alias("far2"))

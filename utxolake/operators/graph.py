@@ -19,7 +19,10 @@
   transaction's smallest input address), never all pairs, and connected
   components are found with alternating large-star / small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
-  which converge in O(log^2 n) rounds.  A hot address (an exchange spending
+  which converge in O(log^2 n) rounds.  Each round's edges are written as
+  Parquet to the shared folder and read back: that cuts the lineage like a
+  checkpoint, but computes the round once (an eager checkpoint runs its last
+  stage twice) and reads back columnar files.  A hot address (an exchange spending
   in a large share of transactions) is one group key in a min-aggregation,
   which Spark combines map-side, and adaptive execution splits its side of
   the joins.
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 
 from utxolake.functions.heuristics import is_coinbase, mixing_label
 from utxolake.functions.money import to_sat_expr
-from utxolake.session import ensure_checkpoint_dir
+from utxolake.session import ensure_checkpoint_dir, run_dir
 
 MAX_ROUNDS = 200
 
@@ -191,6 +194,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write one round's edges to the shared folder and read them back (cuts the lineage)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _same_edges(x: DataFrame, y: DataFrame) -> bool:
     """True when two distinct (a, b) edge sets are equal: one join, stopped at the first difference."""
     both = x.withColumn("_x", F.lit(True)).join(y.withColumn("_y", F.lit(True)), ["a", "b"], "full_outer")
@@ -202,10 +211,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
     ``nodes`` has column ``node``; ``edges`` has columns ``a`` and ``b``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+    spark = edges.sparkSession
+    base = run_dir(spark, "components")
+    e = _stored(edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct(), f"{base}/round-0")
+    for i in range(1, max_rounds + 1):
+        nxt = _stored(_small_star(_large_star(e)), f"{base}/round-{i}")
         same = _same_edges(nxt, e)
         e = nxt
         if same:

@@ -5,8 +5,9 @@
   the fee join) and the spent element is picked by index.
 * **Taint hops**: breadth-first search from seed transactions along spend
   edges, one join per hop; each hop joins only the new frontier and
-  anti-joins the visited set, which is checkpointed every hop so the plan
-  does not grow with the number of hops.
+  anti-joins the visited set.  The spend links are stored once and the
+  frontier and visited set every hop (Parquet in the shared folder), so no
+  hop recomputes the ledger and the plan does not grow with the hops.
 * **Taint haircut**: the share of a transaction's resolved input value that
   comes from tainted parents, propagated in block order.  Written as a
   fixed-point iteration over the reached subgraph (edges only from an earlier
@@ -82,22 +83,22 @@ def coinbase_seeds(txs: DataFrame) -> DataFrame:
 
 def taint_hops(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
     """(txid, hop): transactions within ``k`` spend hops of a seed, with the shortest hop."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = edges.select("from_txid", "to_txid").distinct()
-    visited = seeds.select("txid").distinct().withColumn("hop", F.lit(0)).checkpoint()
+    base = run_dir(edges.sparkSession, "taint-hops")
+    links = _stored(edges.select("from_txid", "to_txid").distinct(), f"{base}/links")
+    visited = _stored(seeds.select("txid").distinct().withColumn("hop", F.lit(0)), f"{base}/visited-0")
     frontier = visited
     for hop in range(1, k + 1):
-        nxt = (
+        nxt = _stored(
             links.join(frontier.select(F.col("txid").alias("from_txid")), "from_txid", "left_semi")
             .select(F.col("to_txid").alias("txid"))
             .distinct()
             .join(visited.select("txid"), "txid", "left_anti")
-            .withColumn("hop", F.lit(hop))
-            .checkpoint()
+            .withColumn("hop", F.lit(hop)),
+            f"{base}/frontier-{hop}",
         )
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt).checkpoint()
+        visited = _stored(visited.unionByName(nxt), f"{base}/visited-{hop}")
         frontier = nxt
     return visited
 

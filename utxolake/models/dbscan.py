@@ -49,7 +49,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from utxolake.operators.graph import connected_components
-from utxolake.session import ensure_checkpoint_dir
+from utxolake.session import run_dir
+from utxolake.sinks.tables import stored
 
 EPS = 0.5
 MIN_POINTS = 5
@@ -127,33 +128,33 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
     Rows with a null vector are noise.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
+    base = run_dir(spark, "dbscan")
     dims = len(rows.select(vector).filter(F.col(vector).isNotNull()).first()[0]) if not rows.isEmpty() else 1
     side = eps / math.sqrt(dims)
     eps2 = eps * eps
     s = repr(side)
 
-    points = (
+    points = stored(
         rows.filter(F.col(vector).isNotNull())
         .groupBy(F.col(vector).alias("x"))
         .agg(F.count(F.lit(1)).alias("w"))
-        .withColumn("cell", F.expr(f"transform(x, v -> cast(floor(v / {s}) AS bigint))"))
-        .checkpoint()
+        .withColumn("cell", F.expr(f"transform(x, v -> cast(floor(v / {s}) AS bigint))")),
+        f"{base}/points",
     )
-    cells = points.groupBy("cell").agg(F.sum("w").alias("cell_w")).checkpoint()
+    cells = stored(points.groupBy("cell").agg(F.sum("w").alias("cell_w")), f"{base}/cells")
     # one walk over all occupied cells serves the neighbour counts and the cell graph
-    around = neighbour_cells(cells, cells, dims).checkpoint()
+    around = stored(neighbour_cells(cells, cells, dims), f"{base}/around")
 
     # core points: dense cells wholesale, sparse cells by counting neighbours
     sparse = points.join(cells.filter(F.col("cell_w") < min_points), "cell")
     near, far = _box_dist2_exprs("x", "other", side)
-    probes = (
+    probes = stored(
         sparse.select("cell", "x", "cell_w")
         .join(around, "cell")
         .filter(F.col("other") != F.col("cell"))
         .select("cell", "x", "other", near.alias("near2"), far.alias("far2"))
-        .filter(F.col("near2") <= eps2)
-        .checkpoint()
+        .filter(F.col("near2") <= eps2),
+        f"{base}/probes",
     )
     whole = (
         probes.filter(F.col("far2") <= eps2)
@@ -174,10 +175,9 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
     )
     sparse_core = counts.filter(F.col("n") >= min_points).select("x")
     dense_core = points.join(cells.filter(F.col("cell_w") >= min_points), "cell").select("x")
-    core = (
-        points.join(sparse_core.unionByName(dense_core), "x", "left_semi")
-        .select("cell", "x")
-        .checkpoint()
+    core = stored(
+        points.join(sparse_core.unionByName(dense_core), "x", "left_semi").select("cell", "x"),
+        f"{base}/core",
     )
     core_cells = core.select("cell").distinct()
 
@@ -214,7 +214,9 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
         .map(lambda t: (t[0][0], int(t[1])))
         .toDF("component array<bigint>, cluster int")
     )
-    cell_cluster = comps.join(numbers, "component").select(F.col("node").alias("cell"), "cluster").checkpoint()
+    cell_cluster = stored(
+        comps.join(numbers, "component").select(F.col("node").alias("cell"), "cluster"), f"{base}/cell_cluster"
+    )
 
     # border points: non-core points of sparse cells within eps of a core point
     non_core = sparse.join(core, "x", "left_anti").select("cell", "x")

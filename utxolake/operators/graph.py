@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from utxolake.functions.heuristics import is_coinbase, mixing_label
 from utxolake.functions.money import to_sat_expr
 from utxolake.session import ensure_checkpoint_dir, run_dir
+from utxolake.sinks.tables import stored
 
 MAX_ROUNDS = 200
 
@@ -84,11 +85,11 @@ def coinbase_seeds(txs: DataFrame) -> DataFrame:
 def taint_hops(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
     """(txid, hop): transactions within ``k`` spend hops of a seed, with the shortest hop."""
     base = run_dir(edges.sparkSession, "taint-hops")
-    links = _stored(edges.select("from_txid", "to_txid").distinct(), f"{base}/links")
-    visited = _stored(seeds.select("txid").distinct().withColumn("hop", F.lit(0)), f"{base}/visited-0")
+    links = stored(edges.select("from_txid", "to_txid").distinct(), f"{base}/links")
+    visited = stored(seeds.select("txid").distinct().withColumn("hop", F.lit(0)), f"{base}/visited-0")
     frontier = visited
     for hop in range(1, k + 1):
-        nxt = _stored(
+        nxt = stored(
             links.join(frontier.select(F.col("txid").alias("from_txid")), "from_txid", "left_semi")
             .select(F.col("to_txid").alias("txid"))
             .distinct()
@@ -98,7 +99,7 @@ def taint_hops(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
         )
         if nxt.isEmpty():
             break
-        visited = _stored(visited.unionByName(nxt), f"{base}/visited-{hop}")
+        visited = stored(visited.unionByName(nxt), f"{base}/visited-{hop}")
         frontier = nxt
     return visited
 
@@ -195,12 +196,6 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    """Write one round's edges to the shared folder and read them back (cuts the lineage)."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _same_edges(x: DataFrame, y: DataFrame) -> bool:
     """True when two distinct (a, b) edge sets are equal: one join, stopped at the first difference."""
     both = x.withColumn("_x", F.lit(True)).join(y.withColumn("_y", F.lit(True)), ["a", "b"], "full_outer")
@@ -214,9 +209,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     spark = edges.sparkSession
     base = run_dir(spark, "components")
-    e = _stored(edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct(), f"{base}/round-0")
+    e = stored(edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct(), f"{base}/round-0")
     for i in range(1, max_rounds + 1):
-        nxt = _stored(_small_star(_large_star(e)), f"{base}/round-{i}")
+        nxt = stored(_small_star(_large_star(e)), f"{base}/round-{i}")
         same = _same_edges(nxt, e)
         e = nxt
         if same:

@@ -49,3 +49,14 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a fresh folder in the shared folder) and read it back.
+
+    Iterative jobs use this to cut the lineage between rounds: unlike an eager
+    ``checkpoint()``, the result is computed once and read back as columnar
+    files, so later steps read only the columns they use.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -31,6 +31,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,65 +172,64 @@ def input_addresses(txs_with_heuristics: DataFrame, edges: DataFrame) -> DataFra
     )
 
 
-def _undirected(e: DataFrame) -> DataFrame:
-    return e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    s = _undirected(e)
-    m = s.groupBy("a").agg(F.min("b").alias("mb"))
+def _large_star(e: DataFrame, path: str) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    s = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = stored(s.groupBy("a").agg(F.min("b").alias("m")), path)
     return (
-        s.join(m, "a")
+        s.join(smallest, "a")
         .filter(F.col("b") > F.col("a"))
-        .select(F.col("b").alias("a"), F.least(F.col("a"), F.col("mb")).alias("b"))
+        .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         .distinct()
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    d = e.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).filter(
-        F.col("hi") != F.col("lo")
-    ).distinct()
-    m = d.groupBy("hi").agg(F.min("lo").alias("m"))
-    j = d.join(m, "hi")
-    leaves = j.filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("a"), F.col("m").alias("b"))
-    centre = m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
-    return leaves.unionByName(centre).distinct()
+def _small_star(e: DataFrame, path: str) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them (``a`` > ``b`` in every edge)."""
+    smallest = stored(e.groupBy("a").agg(F.min("b").alias("m")), path)
+    leaves = e.join(smallest, "a").filter(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return leaves.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 
-def _same_edges(x: DataFrame, y: DataFrame) -> bool:
-    """True when two distinct (a, b) edge sets are equal: one join, stopped at the first difference."""
-    both = x.withColumn("_x", F.lit(True)).join(y.withColumn("_y", F.lit(True)), ["a", "b"], "full_outer")
-    return both.filter(F.col("_x").isNull() | F.col("_y").isNull()).isEmpty()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component = the smallest node of each connected component.
 
     ``nodes`` has column ``node``; ``edges`` has columns ``a`` and ``b``.
+    Rounds go on until one changes nothing.  The smallest neighbour of every
+    node is stored before it is joined back to the edges, so both sides of
+    that join are plain exchanges and adaptive execution can split the edges
+    of a hot node over several tasks.
     """
-    spark = edges.sparkSession
-    base = run_dir(spark, "components")
-    e = stored(edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct(), f"{base}/round-0")
-    for i in range(1, max_rounds + 1):
-        nxt = stored(_small_star(_large_star(e)), f"{base}/round-{i}")
-        same = _same_edges(nxt, e)
+    base = run_dir(edges.sparkSession, "components")
+    e = stored(
+        edges.filter(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct(),
+        f"{base}/round-0",
+    )
+    count = e.count()
+    for i in itertools.count(1):
+        large = stored(_large_star(e, f"{base}/round-{i}-large-smallest"), f"{base}/round-{i}-large")
+        nxt = stored(_small_star(large, f"{base}/round-{i}-small-smallest"), f"{base}/round-{i}")
+        before, count = count, nxt.count()
+        same = before == count and nxt.join(e, ["a", "b"], "left_anti").isEmpty()
         e = nxt
         if same:
             break
-    s = _undirected(e)
-    label = s.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).withColumnRenamed("a", "node")
-    return nodes.select("node").distinct().join(label, "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
+    # every edge now links a node to the smallest node of its component
+    return nodes.select("node").distinct().join(e.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce(F.col("b"), F.col("node")).alias("component")
     )
 
 
 def address_clusters(addrs: DataFrame) -> DataFrame:
     """(address, cluster, size) from (txid, address) input-address rows."""
-    tx_min = addrs.groupBy("txid").agg(F.min("address").alias("b"))
+    tx_min = addrs.groupBy("txid").agg(F.min("address").alias("b"))  # a transaction's inputs are one stored row
     star = addrs.join(tx_min, "txid").select(F.col("address").alias("a"), "b")
     comps = connected_components(addrs.select(F.col("address").alias("node")), star)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    base = run_dir(addrs.sparkSession, "address-clusters")
+    comps = stored(comps, f"{base}/components")
+    sizes = stored(comps.groupBy("component").agg(F.count(F.lit(1)).alias("size")), f"{base}/sizes")
     return comps.join(sizes, "component").select(
         F.col("node").alias("address"), F.col("component").alias("cluster"), F.col("size").cast("bigint")
     )

@@ -66,11 +66,14 @@ def test_groups_equal_brute_force(spark, n):
     assert result(near_duplicates(docs, shingle_words=n)) == brute_force(rows, n)
 
 
-def test_every_link_is_found_when_leaders_settle_nothing(spark, monkeypatch):
-    """A chain of texts in which only neighbours are similar, and the smallest of a bucket is no one's twin."""
-    monkeypatch.setattr(near_dedup, "EXHAUSTIVE_PER_ROW", 0)
+@pytest.mark.parametrize("broadcast_sets", [0, 1000])
+def test_families_cut_into_blocks_lose_no_link(spark, monkeypatch, broadcast_sets):
+    """Chains of texts in which only neighbours are similar, with blocks too small for any of them."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 250)
+    monkeypatch.setattr(near_dedup, "BROADCAST_SETS", broadcast_sets)
     words = [f"w{i}" for i in range(400)]
     rows = [(i, " ".join(words[5 * i : 5 * i + 100])) for i in range(40)]
+    rows += [(100 + i, text) for i, text in made_up_corpus()]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert result(near_duplicates(docs, shingle_words=2)) == brute_force(rows, 2)
 

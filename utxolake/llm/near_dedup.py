@@ -9,15 +9,17 @@ component of these links, named by its smallest document id.
    here on, so exact copies never form pairs.
 2. Sets that agree in a band share a bucket.  With 31 bands of 4 registers, a
    pair at similarity 0.8 misses every bucket with a probability below 1e-7.
-3. Each set is compared with the smallest set of its bucket, on the full
-   shingle sets.  Union-find over the links found so far then settles most
-   buckets: their members are in one component.
-4. In the other buckets every set outside the bucket's largest component is
-   compared with every set of another component, so no link between
-   components is lost, and a group of n near copies costs about n comparisons
-   instead of n^2.  While these comparisons would outnumber the bucket rows by
-   far, another member of each bucket takes the part of the smallest one in
-   step 3 first.
+   Sets connected by shared buckets are a *family*.
+3. Families are packed into blocks of about ``BLOCK_SHINGLES`` shingles, and
+   the texts go to their blocks once.  Within a block, sets that share a bucket
+   are compared on their full shingle sets, with union-find over the links: a
+   pair that is connected already needs no comparison, so a group of n near
+   copies costs about n comparisons instead of n^2.
+4. A family too large for a block is cut into several.  Its blocks are joined by
+   comparing one set per component and bucket with the bucket's smallest set,
+   as long as that finds links.  Then every set outside a bucket's largest
+   component is compared with all sets of other components, so that no link
+   between components is lost.
 
 Union-find runs within each partition and leaves one edge per set; the edges
 of all partitions meet in star contraction rounds.  Every intermediate table is
@@ -33,6 +35,7 @@ columns are called.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,10 +52,10 @@ from utxolake.sources.tables import read_table
 
 REGISTERS, BANDS, BAND_ROWS = 127, 31, 4
 
-#: Another round of single comparisons runs while the exhaustive ones would outnumber the bucket rows so many times.
-EXHAUSTIVE_PER_ROW = 4
-#: Rounds of single comparisons at most; the exhaustive comparison then covers whatever is left.
-LEADER_ROUNDS = 6
+#: Shingles in a block of texts that are compared in one task.
+BLOCK_SHINGLES = 1 << 20
+#: Wanted sets up to this number (16 bytes each) are sent to all tasks that read texts; more are joined by a shuffle.
+BROADCAST_SETS = 2_000_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -79,6 +82,42 @@ def _sketcher(shingle_words: int):
     return sketch
 
 
+def _reaches(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
+    """Whether two sorted shingle sets have the similarity ``threshold``, in percent."""
+    if 100 * min(len(a), len(b)) < threshold * max(len(a), len(b)):
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= threshold * (len(a) + len(b) - common)
+
+
+def _block_linker(shingle_words: int, threshold: int):
+    def link(block: pa.Table) -> pa.Table:
+        hasher, signer, sets = WordHasher(), SuperMinHash(REGISTERS), {}
+        for chunk in block.to_batches():
+            for key, text in zip(chunk.column("set_key").to_pylist(), utf8_views(chunk.column("text"))):
+                if key not in sets and set_key(shingles := shingle_set(hasher(text), shingle_words)) == key:
+                    sets[key] = shingles
+        keys, shingles = list(sets), list(sets.values())
+        bands = np.array([band_hashes(signer(x), BANDS, BAND_ROWS) for x in shingles]).reshape(-1, BANDS)
+        group, compared, links = np.arange(len(keys)), set(), []
+        for band in bands.T:
+            order = np.argsort(band, kind="stable")
+            edges = np.flatnonzero(np.diff(band[order], prepend=~band[order[:1]], append=~band[order[-1:]]))
+            for k in np.flatnonzero(np.diff(edges) > 1):
+                bucket = order[edges[k] : edges[k + 1]]
+                for i in bucket:
+                    for j in bucket[group[bucket] != group[i]]:
+                        pair = (min(i, j), max(i, j))
+                        if group[i] != group[j] and pair not in compared:
+                            compared.add(pair)
+                            if _reaches(shingles[i], shingles[j], threshold):
+                                links.append((keys[i], keys[j]))
+                                group[group == group[j]] = group[i]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return link
+
+
 def _set_packer(shingle_words: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -96,12 +135,8 @@ def _set_packer(shingle_words: int):
 def _similar(threshold: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passed = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                a = np.frombuffer(left.as_buffer(), dtype=np.uint64)
-                b = np.frombuffer(right.as_buffer(), dtype=np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                passed.append(100 * common >= threshold * (len(a) + len(b) - common))
+            sides = ([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in batch.column(k)] for k in (2, 3))
+            passed = [_reaches(a, b, threshold) for a, b in zip(*sides)]
             yield batch.select([0, 1]).filter(pa.array(passed, pa.bool_()))
 
     return keep
@@ -152,19 +187,73 @@ class _Search:
         )
         self.members = stored(slots.join(shared, "bucket"), f"{self.base}/members")
 
-    def compare(self, pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """The distinct pairs (a, b) that were compared, and those of them that are linked."""
-        pairs = stored(
-            pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-            f"{self.base}/{name}-pairs",
+    def texts_of(self, wanted: DataFrame) -> DataFrame:
+        """``wanted`` (set_key and further columns, stored) with the text of each set."""
+        wanted = wanted.join(self.sets.select("set_key", "first_id"), "set_key")
+        if wanted.count() <= BROADCAST_SETS:
+            wanted = F.broadcast(wanted)
+        return self.rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).drop("doc_id", "first_id")
+
+    def blocks(self) -> DataFrame:
+        """(set_key, family, parts, block) of every set that shares a bucket; ``parts`` counts the blocks of its family."""
+        edges = self.members.filter("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).distinct()
+        family = connected_components(self.members.select(F.col("set_key").alias("node")), edges)
+        family = stored(
+            family.select(F.col("node").alias("set_key"), F.col("component").alias("family")).join(self.sets.select("set_key", "n"), "set_key"),
+            f"{self.base}/families",
         )
-        wanted = (
-            pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-            .join(self.sets.select("set_key", "first_id"), "set_key")
+        sizes = stored(
+            family.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"), F.sum("n").alias("shingles")),
+            f"{self.base}/family-sizes",
+        )
+        shared = 1 + (sizes.filter("parts = 1").agg(F.sum("shingles")).first()[0] or 0) * 2 // BLOCK_SHINGLES
+        own = F.xxhash64("family", F.pmod(F.xxhash64("set_key"), F.col("parts")))
+        return stored(
+            family.join(sizes.drop("shingles"), "family").select(
+                "set_key", "family", "parts", F.when(F.col("parts") > 1, own).otherwise(F.pmod(F.xxhash64("family"), F.lit(shared))).alias("block")
+            ),
+            f"{self.base}/blocks",
         )
-        texts = self.rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("set_key", "text")
+
+    def components(self) -> DataFrame:
+        """(set_key, component) of every linked set."""
+        blocks = self.blocks()
+        texts = self.texts_of(blocks.select("set_key", "block"))
+        links = stored(
+            texts.groupBy("block").applyInArrow(_block_linker(self.shingle_words, self.threshold), "a long, b long"),
+            f"{self.base}/links",
+        )
+        components = self.grouped(links, "first")
+        cut = blocks.filter("parts > 1").select("set_key", "block")
+        return components if cut.isEmpty() else self.join_blocks(self.members.join(cut, "set_key"), links, components)
+
+    def join_blocks(self, members: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+        """Find the links between the blocks of families that were cut."""
+        for i in itertools.count():
+            left = self.unsettled(members, components, f"left-{i}")
+            first = left.groupBy("bucket", "component").agg(F.min("set_key").alias("a"), F.first("leader").alias("b"))
+            found = self.compare(first.filter("a != b"), f"first-{i}")
+            if found.isEmpty():
+                break
+            links = links.unionByName(found)
+            components = self.grouped(links, f"first-{i}")
+        one, other = left.filter("outside").alias("one"), left.alias("other")
+        pairs = one.join(other, "bucket").filter(
+            (F.col("one.component") != F.col("other.component")) & (F.col("one.block") != F.col("other.block"))
+            & (F.least("one.n", "other.n") * 100 >= F.greatest("one.n", "other.n") * self.threshold)
+        )
+        found = self.compare(pairs.select(F.col("one.set_key").alias("a"), F.col("other.set_key").alias("b")), "rest")
+        return self.grouped(links.unionByName(found), "rest")
+
+    def compare(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Those of the pairs (a, b) that are linked."""
+        pairs = stored(
+            pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{self.base}/{name}-pairs"
+        )
+        wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), f"{self.base}/{name}-wanted")
         sets = stored(
-            texts.mapInArrow(_set_packer(self.shingle_words), "set_key long, shingles binary"), f"{self.base}/{name}-sets"
+            self.texts_of(wanted).select("set_key", "text").mapInArrow(_set_packer(self.shingle_words), "set_key long, shingles binary"),
+            f"{self.base}/{name}-sets",
         )
         links = (
             pairs.join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
@@ -172,76 +261,33 @@ class _Search:
             .select("a", "b", "left", "right")
             .mapInArrow(_similar(self.threshold), "a long, b long")
         )
-        return pairs, stored(links, f"{self.base}/{name}-links")
+        return stored(links, f"{self.base}/{name}-links")
 
     def grouped(self, links: DataFrame, name: str) -> DataFrame:
-        """(set_key, component) of every linked set."""
         edges = stored(links.mapInArrow(_forest, "a long, b long"), f"{self.base}/{name}-forest")
         return stored(
             connected_components(edges.select(F.col("a").alias("node")), edges).withColumnRenamed("node", "set_key"),
             f"{self.base}/{name}-components",
         )
 
-    def unsettled(self, components: DataFrame, name: str) -> DataFrame:
+    def unsettled(self, members: DataFrame, components: DataFrame, name: str) -> DataFrame:
         """Members of the buckets that hold several components; ``outside`` marks those outside the largest."""
         labelled = stored(
-            self.members.filter("size > 2").join(components, "set_key", "left")
-            .withColumn("component", F.coalesce("component", "set_key")),
+            members.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key")),
             f"{self.base}/{name}-labelled",
         )
         parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("part"))
-        open_buckets = stored(
+        several = stored(
             parts.groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("part", "component"))["component"].alias("largest"))
             .filter("parts > 1"),
-            f"{self.base}/{name}-open",
+            f"{self.base}/{name}-several",
         )
         return stored(
-            labelled.join(open_buckets, "bucket").withColumn("outside", F.col("component") != F.col("largest")),
+            labelled.join(several, "bucket").withColumn("outside", F.col("component") != F.col("largest")),
             f"{self.base}/{name}-unsettled",
         )
 
-    def size_fits(self, n, m):
-        """Whether two sets of these sizes can reach the threshold at all."""
-        return F.least(n, m) * 100 >= F.greatest(n, m) * self.threshold
-
-    def components(self) -> DataFrame:
-        compared, links = self.compare(
-            self.members.filter("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b")), "first"
-        )
-        components = self.grouped(links, "first")
-        for i in range(LEADER_ROUNDS + 1):
-            left = self.unsettled(components, f"left-{i}")
-            per_bucket = left.groupBy("bucket").agg(F.sum(F.col("outside").cast("long")).alias("k"), F.first("size").alias("size"))
-            rows, work = per_bucket.agg(F.sum("size"), F.sum(F.col("k") * F.col("size"))).first()
-            if not rows:
-                return components
-            exhaustive = i == LEADER_ROUNDS or work <= EXHAUSTIVE_PER_ROW * max(rows, self.members.count())
-            one, other = left.alias("one"), left.alias("other")
-            if exhaustive:
-                pairs = one.filter("outside").join(other, "bucket").filter(
-                    (F.col("one.component") != F.col("other.component"))
-                    & (~F.col("other.outside") | (F.col("one.set_key") < F.col("other.set_key")))
-                    & self.size_fits(F.col("one.n"), F.col("other.n"))
-                ).select(F.col("one.set_key").alias("a"), F.col("other.set_key").alias("b"))
-            else:
-                leaders = stored(
-                    left.groupBy("bucket").agg(
-                        F.min(F.struct(F.xxhash64("set_key", F.lit(i)), "set_key", "component")).alias("new")
-                    ),
-                    f"{self.base}/leaders-{i}",
-                )
-                pairs = left.join(leaders, "bucket").filter(F.col("component") != F.col("new.component")).select(
-                    F.col("set_key").alias("a"), F.col("new.set_key").alias("b")
-                )
-            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            more, found = self.compare(pairs.join(compared, ["a", "b"], "left_anti"), f"more-{i}")
-            compared, links = compared.unionByName(more), links.unionByName(found)
-            if not found.isEmpty():
-                components = self.grouped(links, f"more-{i}")
-            if exhaustive:
-                return components
-
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, threshold: int = 80

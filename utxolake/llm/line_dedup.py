@@ -33,8 +33,10 @@ from utxolake.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), string.ascii_uppercase, string.ascii_lowercase)
+def line_keys(text: Column) -> Column:
+    """The keys of a text's lines, in order; letters are folded once for the whole text."""
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.transform(F.split(folded, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
@@ -56,11 +58,11 @@ def drop_shared_lines(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text")
     )
-    key = line_key(F.col("line"))
-    lines = (
-        rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .filter(F.char_length(key) >= min_chars)
-        .select("doc_id", "text_key", "number", F.xxhash64(key).alias("k1"), F.xxhash64(F.lit(1), key).alias("k2"))
+    lines = stored(
+        rows.select("doc_id", "text_key", F.posexplode(line_keys(F.col("text"))).alias("number", "key"))
+        .filter(F.char_length("key") >= min_chars)
+        .select("doc_id", "text_key", "number", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit(1), "key").alias("k2")),
+        f"{base}/lines",
     )
     shared = stored(
         lines.groupBy("k1", "k2", "doc_id").agg(F.lit(1).alias("one"))

@@ -12,7 +12,7 @@ with the end id appended, and where it starts within the file.
 
 The tokenizer's split pattern always starts a new token at a space that is
 followed by a visible character.  Texts are cut there, each distinct piece is
-encoded once per worker, and a document is put together from the ids of its
+encoded once per worker as long as it is remembered, and a document is put together from the ids of its
 pieces, which gives exactly the ids of the whole text.
 
 Defined results: a null text counts as empty and has the end id alone.  Rows
@@ -25,8 +25,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ from utxolake.sources.tables import read_table
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 #: Distinct pieces whose ids a worker remembers; it starts anew when they are more.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: Token ids in an Arrow batch handed back to Spark.
 BATCH_IDS = 1 << 20
 
@@ -62,24 +63,35 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._ids: dict[str, list[int]] = {}
+        self._ids: dict[str, bytes] = {}  # of a piece after a space, as 32-bit integers
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array("i", e.ids).tobytes() for e in encoded]
 
     def __call__(self, text: str) -> np.ndarray:
         if len(self._ids) > REMEMBERED_PIECES:
             self._ids.clear()
-        first, *rest = SPACE_BEFORE_WORD.split(text)
-        pieces = [first, *map(" ".__add__, rest)]
-        new = list({piece for piece in pieces if piece not in self._ids})
-        for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[piece] = encoded.ids
-        return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, pieces)), dtype=np.int32)
+        first, *pieces = SPACE_BEFORE_WORD.split(text)
+        ids = list(map(self._ids.get, pieces))
+        if None in ids:
+            new = list({piece for piece, known in zip(pieces, ids) if known is None})
+            self._ids.update(zip(new, self._encode([" " + piece for piece in new])))
+            ids = map(self._ids.__getitem__, pieces)
+        return np.frombuffer(b"".join([*self._encode([first]), *ids]), dtype=np.int32)
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so they share the pieces it remembers."""
+    return PieceEncoder(tokenizer_file)
 
 
 def _encoder(tokenizer_file: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, start = PieceEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, start = piece_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         names = ["doc_id", "file_part", "file_start", "tokens"]
 
         def packed(doc_ids: pa.Array, documents: list[np.ndarray]) -> pa.RecordBatch:

@@ -39,6 +39,13 @@ def brute_force(rows, n):
     return {(d, len(sets[i]), smallest[root(i)], d == smallest[root(i)]) for i, (d, _) in enumerate(rows)}
 
 
+def groups_of(n, links):
+    group = list(range(n))
+    for i, j in links:
+        group = [group[i] if g == group[j] else g for g in group]
+    return [group.index(g) for g in group]
+
+
 def made_up_corpus():
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=4))
@@ -78,6 +85,20 @@ def test_families_cut_into_blocks_lose_no_link(spark, monkeypatch, broadcast_set
     assert result(near_duplicates(docs, shingle_words=2)) == brute_force(rows, 2)
 
 
+def test_block_links_connect_like_all_pairs():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        pool = rng.integers(0, 1 << 63, 14, dtype=np.uint64)
+        sets = [np.unique(rng.choice(pool, rng.integers(5, 12), replace=False)) for _ in range(rng.integers(0, 12))]
+        bands = rng.integers(0, 2, (len(sets), 3), dtype=np.uint64)
+        mates = [(i, j) for i in range(len(sets)) for j in range(i) if (bands[i] == bands[j]).any()]
+        shared = {(i, j): len(np.intersect1d(sets[i], sets[j])) for i, j in mates}
+        links = [(i, j) for (i, j), k in shared.items() if 100 * k >= 60 * (len(sets[i]) + len(sets[j]) - k)]
+        found = near_dedup._linked_pairs(sets, bands, 60)
+        assert {tuple(sorted(p, reverse=True)) for p in found} <= set(links)
+        assert groups_of(len(sets), found) == groups_of(len(sets), links)
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g"
     rows = [(1, text, 7), (1, text, 7), (None, text, 7), (None, "only null ids here", 7), (2, "other words", None)]

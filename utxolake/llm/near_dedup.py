@@ -90,6 +90,49 @@ def _reaches(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
     return 100 * common >= threshold * (len(a) + len(b) - common)
 
 
+def _linked_pairs(sets: list[np.ndarray], bands: np.ndarray, threshold: int) -> list[tuple[int, int]]:
+    """Linked pairs that connect all sets which links between bucket mates connect.
+
+    In each bucket, the sets outside its largest group so far are compared, one
+    at a time, with all that belong to another group: one pass over the
+    shingles of the bucket counts what a set shares with each of the others.
+    """
+    if not sets:
+        return []
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    own = [numbers[end - size : end] for end, size in zip(ends, sizes)]
+    wanted = np.zeros(numbers.max() + 1, dtype=bool)
+    group, links = np.arange(len(sets)), []
+    for band in bands.T:
+        order = np.argsort(band, kind="stable")
+        edges = np.flatnonzero(np.concatenate(([True], np.diff(band[order]) != 0, [True])))
+        for k in np.flatnonzero(np.diff(edges) > 1):
+            bucket = order[edges[k] : edges[k + 1]]
+            if (group[bucket] == group[bucket[0]]).all():
+                continue
+            shingles, size = np.concatenate([own[i] for i in bucket]), sizes[bucket]
+            starts = np.cumsum(size) - size
+            waiting = np.ones(len(bucket), dtype=bool)
+            while True:
+                groups = group[bucket]
+                outside = np.flatnonzero(waiting & (groups != np.bincount(groups[waiting]).argmax()))
+                if not len(outside):
+                    break
+                place = outside[0]
+                i, others = bucket[place], waiting & (groups != groups[place])
+                waiting[place] = False
+                wanted[own[i]] = True
+                common = np.add.reduceat(wanted[shingles], starts, dtype=np.int64)
+                wanted[own[i]] = False
+                for j in bucket[others & (100 * common >= threshold * (size + sizes[i] - common))]:
+                    if group[i] != group[j]:
+                        links.append((i, j))
+                        group[group == group[j]] = group[i]
+    return links
+
+
 def _block_linker(shingle_words: int, threshold: int):
     def link(block: pa.Table) -> pa.Table:
         hasher, signer, sets = WordHasher(), SuperMinHash(REGISTERS), {}
@@ -97,23 +140,10 @@ def _block_linker(shingle_words: int, threshold: int):
             for key, text in zip(chunk.column("set_key").to_pylist(), utf8_views(chunk.column("text"))):
                 if key not in sets and set_key(shingles := shingle_set(hasher(text), shingle_words)) == key:
                     sets[key] = shingles
-        keys, shingles = list(sets), list(sets.values())
-        bands = np.array([band_hashes(signer(x), BANDS, BAND_ROWS) for x in shingles]).reshape(-1, BANDS)
-        group, compared, links = np.arange(len(keys)), set(), []
-        for band in bands.T:
-            order = np.argsort(band, kind="stable")
-            edges = np.flatnonzero(np.diff(band[order], prepend=~band[order[:1]], append=~band[order[-1:]]))
-            for k in np.flatnonzero(np.diff(edges) > 1):
-                bucket = order[edges[k] : edges[k + 1]]
-                for i in bucket:
-                    for j in bucket[group[bucket] != group[i]]:
-                        pair = (min(i, j), max(i, j))
-                        if group[i] != group[j] and pair not in compared:
-                            compared.add(pair)
-                            if _reaches(shingles[i], shingles[j], threshold):
-                                links.append((keys[i], keys[j]))
-                                group[group == group[j]] = group[i]
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+        bands = np.array([band_hashes(signer(x), BANDS, BAND_ROWS) for x in sets.values()]).reshape(-1, BANDS)
+        pairs = _linked_pairs(list(sets.values()), bands, threshold)
+        keys = np.array(list(sets), dtype=np.int64)
+        return pa.table({side: pa.array(keys[[pair[k] for pair in pairs]], pa.int64()) for k, side in enumerate("ab")})
 
     return link
 

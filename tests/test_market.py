@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same
 from rows import coinbase, frame, out, outs, spend, tx
-from utxolake.plans import forensics, market
+from utxolake.plans import coverage, forensics, market, usage
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -14,8 +14,11 @@ from utxolake.plans import forensics, market
         (market.fee_percentiles_by_block_job, market.FEE_PERCENTILES_BY_BLOCK_SQL),
         (market.pool_residency_job, market.POOL_RESIDENCY_SQL),
         (forensics.address_reuse_job, forensics.ADDRESS_REUSE_SQL),
+        (usage.script_type_trend_job, usage.SCRIPT_TYPE_TREND_SQL),
+        (usage.change_address_reuse_job, usage.CHANGE_ADDRESS_REUSE_SQL),
+        (coverage.campaign_plan_job, coverage.CAMPAIGN_PLAN_SQL),
     ],
-    ids=["fee_percentiles_by_block", "pool_residency", "address_reuse"],
+    ids=["fee_percentiles_by_block", "pool_residency", "address_reuse", "script_type_trend", "change_address_reuse", "campaign_plan"],
 )
 def test_against_oracle(spark, data_root, name, job, sql):
     folder = f"{data_root}/{name}"

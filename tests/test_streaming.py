@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from oracle import assert_same
 from utxolake.plans.coverage import STREAM_STATUS_SQL
+from utxolake.sources import tables
 from utxolake.streaming import blocks as SB
 from utxolake.streaming import pool as SP
 
@@ -57,23 +58,35 @@ def test_block_status_log(spark, sf001, tmp_path):
     assert bad.filter("txid IS NOT NULL").count() == 0
 
 
+def split_table(folder, name, to, parts):
+    """Store a table as a folder of ``parts`` files, its rows dealt out in turn, the last ones first."""
+    rows = pq.read_table(os.path.join(folder, f"{name}.parquet"))
+    (to / f"{name}.parquet").mkdir()
+    for i in reversed(range(parts)):
+        _write(rows.take(list(range(i, rows.num_rows, parts))), to / f"{name}.parquet", f"part-{i}.parquet")
+
+
 def test_dedup_stream_equals_batch(spark, sf001, tmp_path):
     assert_same(SB.stream_dedup_job(spark, sf001), sf001, SB.STREAM_DEDUP_SQL)
+    split_table(sf001, "chain_txs", tmp_path, 3)
+    stream = tables.stream_table(spark, str(tmp_path), "chain_txs", files_per_batch=1)
+    SB.run_dedup_stream(spark, stream, str(tmp_path / "first"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert_same(SB.stored_first_delivery(spark, str(tmp_path / "first")), sf001, SB.STREAM_DEDUP_SQL)
+
+
+def test_streams_read_tables_of_several_files(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    for name in ("chain_txs", "pool_polls"):
+        split_table(folder, name, tmp_path, 3)
+    assert_same(SB.stream_blocks_job(spark, str(tmp_path)), folder, STORED_SQL)
+    assert_same(SP.stream_pool_snapshots_job(spark, str(tmp_path)), folder, SP.STREAM_POOL_SNAPSHOTS_SQL)
 
 
 def test_pool_stream_late_and_repeated_polls(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.1")
-    polls = pq.read_table(os.path.join(folder, "pool_polls.parquet"))
-    polls = polls.take(pc.sort_indices(polls, sort_keys=[("received_at", "ascending")]))
-    src = tmp_path / "polls"
-    src.mkdir()
-    half = polls.num_rows // 2
-    _write(polls.slice(0, half), src, "part-000.parquet")
-    schema = spark.read.parquet(os.path.join(folder, "pool_polls.parquet")).schema
+    split_table(folder, "pool_polls", tmp_path, 4)
     paths = SP.PoolStreamPaths(str(tmp_path / "out"))
-    for q in SP.run_pool_stream(spark, SP.pool_stream(spark, str(src), schema), paths):
-        q.awaitTermination()
-    _write(polls.slice(half), src, "part-001.parquet")
-    for q in SP.run_pool_stream(spark, SP.pool_stream(spark, str(src), schema), paths):
-        q.awaitTermination()
-    assert_same(SP.current_hourly(spark, paths), folder, SP.STREAM_POOL_SNAPSHOTS_SQL)
+    for _ in range(2):  # the second run finds nothing new
+        stream = tables.stream_table(spark, str(tmp_path), "pool_polls", files_per_batch=1)
+        SP.run_pool_stream(spark, stream, paths).awaitTermination()
+        assert_same(SP.current_hourly(spark, paths), folder, SP.STREAM_POOL_SNAPSHOTS_SQL)

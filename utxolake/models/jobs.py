@@ -35,8 +35,9 @@ from utxolake.models.features import (
 )
 from utxolake.models.iforest import IsolationForestModel, fit_isolation_forest
 from utxolake.operators.ingest import ingested_from
+from utxolake.plans.temporal import tx_year
 from utxolake.session import run_dir
-from utxolake.sources.loaders import sample_yearly, scan_recent
+from utxolake.sources.loaders import scan_recent
 from utxolake.sources.tables import FEE_SCENARIOS, read_table
 
 MIN_TRAIN_ROWS = 100
@@ -148,9 +149,8 @@ def reg_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_assignments(feats: DataFrame) -> tuple[P.ModelSpec, PipelineModel, DataFrame, float]:
-    train = _train(feats)
-    spec, model = P.fit_kmeans(train)
-    sil = P.silhouette(model, train)
+    spec, model = P.fit_kmeans(feats)
+    sil = P.silhouette(model, feats)
     return spec, model, P.predict(spec, model, feats), sil
 
 
@@ -345,7 +345,7 @@ def train_models(spark: SparkSession, txs: DataFrame, model_dir: str) -> DataFra
         spec, model, _, sil = kmeans_assignments(feats)
         model.write().overwrite().save(os.path.join(model_dir, "clustering"))
         row("clustering", "saved", "silhouette", sil)
-        forest = fit_isolation_forest(train, ANOMALY_FEATURES)
+        forest = fit_isolation_forest(feats, ANOMALY_FEATURES)
         forest.save(spark, os.path.join(model_dir, "anomaly"))
         row("anomaly", "saved", "threshold", forest.threshold)
     feats.unpersist()
@@ -360,6 +360,11 @@ def train_models_job(spark: SparkSession, folder: str) -> DataFrame:
     return train_models(spark, ingested_from(spark, folder), run_dir(spark, "models"))
 
 
+def _is_missing(error: Exception) -> bool:
+    """Whether loading failed because nothing was ever saved at the path."""
+    return "PATH_NOT_FOUND" in str(error) or "Input path does not exist" in str(error)
+
+
 def load_models(spark: SparkSession, model_dir: str) -> dict:
     """Saved models by name; missing ones are absent from the result."""
     models = {}
@@ -367,12 +372,14 @@ def load_models(spark: SparkSession, model_dir: str) -> dict:
         path = os.path.join(model_dir, name)
         try:
             models[name] = PipelineModel.load(path)
-        except Exception:
-            continue
+        except Exception as error:
+            if not _is_missing(error):
+                raise
     try:
         models["anomaly"] = IsolationForestModel.load(spark, os.path.join(model_dir, "anomaly"))
-    except Exception:
-        pass
+    except Exception as error:
+        if not _is_missing(error):
+            raise
     return models
 
 
@@ -456,15 +463,13 @@ def yearly_ml_report(scored: DataFrame) -> DataFrame:
     )
 
 
-def yearly_ml_report_job(spark: SparkSession, folder: str, per_year: int = 5000, min_rows: int = 100) -> DataFrame:
+def yearly_ml_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over all transactions of every year."""
     txs = ingested_from(spark, folder)
     base = run_dir(spark, "yearly-ml")
     train_models(spark, txs, os.path.join(base, "models"))
     models = load_models(spark, os.path.join(base, "models"))
-    sample = sample_yearly(txs, per_year).select("txid", "year")
-    sized = sample.groupBy("year").count().filter(F.col("count") >= min_rows).select("year")
-    chosen = sample.join(sized, "year", "left_semi")
-    feats = engineer_features(txs.join(chosen.select("txid"), "txid", "left_semi")).join(chosen, "txid")
+    feats = engineer_features(txs).join(txs.select("txid", tx_year(txs).alias("year")), "txid")
     return yearly_ml_report(score(feats, models))
 
 

@@ -13,7 +13,8 @@
   fixed-point iteration over the reached subgraph (edges only from an earlier
   (height, tx_pos) to a later one, so the subgraph is acyclic and the
   iteration reaches the sequential result after as many rounds as its
-  longest path); it stops when no value changes.
+  longest path); it stops when no value changes.  A round only computes
+  transactions with a parent whose taint changed in the round before.
 * **Address clusters** (common-input ownership): all input addresses of one
   transaction belong to one owner, mixing transactions excluded.  Each
   transaction contributes a *star* (every input address linked to the
@@ -38,11 +39,9 @@ from pyspark.sql import functions as F
 
 from utxolake.functions.heuristics import is_coinbase, mixing_label
 from utxolake.functions.money import to_sat_expr
-from utxolake.session import ensure_checkpoint_dir, run_dir
+from utxolake.session import run_dir
 from utxolake.sinks.tables import stored
 
-MAX_ROUNDS = 200
-
 
 def spend_edges(txs: DataFrame) -> DataFrame:
     """(from_txid, pos, value_sat, address, to_txid, to_height) per resolved input."""
@@ -106,52 +105,44 @@ def taint_hops(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
     return visited
 
 
-def taint_haircut(txs: DataFrame, edges: DataFrame, hops: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def taint_haircut(txs: DataFrame, edges: DataFrame, hops: DataFrame) -> DataFrame:
     """(txid, hop, taint) for every reached transaction; seeds have taint 1.0."""
-    spark = txs.sparkSession
-    ensure_checkpoint_dir(spark)
+    base = run_dir(txs.sparkSession, "taint-haircut")
     order = txs.select("txid", F.struct("height", "tx_pos").alias("ord"))
-    reached = hops.select("txid", "hop")
-    # every resolved input of a reached transaction, with its value (null as 0)
-    ins = edges.join(reached.select(F.col("txid").alias("to_txid")), "to_txid", "left_semi").select(
-        "to_txid", "from_txid", F.coalesce(F.col("value_sat"), F.lit(0)).alias("v")
-    )
-    denom = ins.groupBy("to_txid").agg(F.sum("v").alias("total"))
-    # inputs whose parent is reached and comes earlier in block order
-    po = order.withColumnRenamed("txid", "from_txid").withColumnRenamed("ord", "p_ord")
-    co = order.withColumnRenamed("txid", "to_txid").withColumnRenamed("ord", "c_ord")
-    carry = (
+    reached = stored(hops.select("txid", "hop"), f"{base}/reached")
+    # every resolved input of a reached transaction that is not a seed, with its value (null as 0)
+    ins = edges.join(
+        reached.filter("hop > 0").select(F.col("txid").alias("to_txid")), "to_txid", "left_semi"
+    ).select("to_txid", "from_txid", F.coalesce(F.col("value_sat"), F.lit(0)).alias("v"))
+    total = ins.groupBy("to_txid").agg(F.sum("v").alias("total"))
+    # the share of a transaction's value that comes from each reached parent earlier in block order
+    parent_order = order.withColumnRenamed("txid", "from_txid").withColumnRenamed("ord", "p_ord")
+    child_order = order.withColumnRenamed("txid", "to_txid").withColumnRenamed("ord", "c_ord")
+    shares = stored(
         ins.join(reached.select(F.col("txid").alias("from_txid")), "from_txid", "left_semi")
-        .join(po, "from_txid").join(co, "to_txid")
+        .join(parent_order, "from_txid").join(child_order, "to_txid")
         .filter(F.col("p_ord") < F.col("c_ord"))
         .groupBy("to_txid", "from_txid").agg(F.sum("v").alias("v"))
-        .checkpoint()
+        .join(total, "to_txid").filter("total > 0"),
+        f"{base}/shares",
     )
-    seeds = reached.filter(F.col("hop") == 0).select("txid")
-    taint = reached.select("txid", F.when(F.col("hop") == 0, 1.0).otherwise(0.0).alias("taint")).checkpoint()
-    for _ in range(max_rounds):
+    taint = stored(reached.select("txid", F.when(F.col("hop") == 0, 1.0).otherwise(0.0).alias("taint")), f"{base}/taint-0")
+    changed = taint.filter("taint > 0").select("txid")
+    for i in itertools.count(1):
+        # only children of transactions whose taint changed can change
+        children = shares.join(changed.withColumnRenamed("txid", "from_txid"), "from_txid", "left_semi").select("to_txid").distinct()
         flow = (
-            carry.join(taint.withColumnRenamed("txid", "from_txid"), "from_txid")
-            .groupBy("to_txid").agg(F.sum(F.col("v") * F.col("taint")).alias("num"))
+            shares.join(children, "to_txid", "left_semi")
+            .join(taint.withColumnRenamed("txid", "from_txid"), "from_txid")
+            .groupBy("to_txid").agg((F.sum(F.col("v") * F.col("taint")) / F.first("total")).alias("now"))
         )
-        new = (
-            reached.select("txid")
-            .join(seeds.withColumn("seed", F.lit(True)), "txid", "left")
-            .join(flow.withColumnRenamed("to_txid", "txid"), "txid", "left")
-            .join(denom.withColumnRenamed("to_txid", "txid"), "txid", "left")
-            .select(
-                "txid",
-                F.when(F.col("seed"), 1.0)
-                .when(F.coalesce(F.col("total"), F.lit(0)) == 0, 0.0)
-                .otherwise(F.coalesce(F.col("num"), F.lit(0.0)) / F.col("total"))
-                .alias("taint"),
-            )
-            .checkpoint()
-        )
-        changed = new.join(taint.withColumnRenamed("taint", "old"), "txid").filter(
-            F.abs(F.col("taint") - F.col("old")) > 0
+        nxt = stored(
+            taint.join(flow.withColumnRenamed("to_txid", "txid"), "txid", "left").select(
+                "txid", F.coalesce("now", "taint").alias("taint"), (F.col("now") != F.col("taint")).alias("moved")
+            ),
+            f"{base}/taint-{i}",
         )
-        taint = new
+        taint, changed = nxt.select("txid", "taint"), nxt.filter("moved").select("txid")
         if changed.isEmpty():
             break
     return reached.join(taint, "txid").select("txid", "hop", F.least(F.greatest("taint", F.lit(0.0)), F.lit(1.0)).alias("taint"))

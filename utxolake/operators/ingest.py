@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxolake.functions.heuristics import all_heuristic_columns, script_types
+from utxolake.functions.heuristics import all_heuristic_columns, script_types, registered_heuristics
 from utxolake.operators.fees import defaulted_sizes, with_fees
 from utxolake.sources.blocks import ledger
 from utxolake.sources.tables import CHAIN_TXS, read_table
@@ -43,13 +43,13 @@ def ingest_transactions(
 
     ``parents`` are the transactions whose outputs inputs may spend (defaults
     to ``ledger_rows`` itself, which covers parents in the same block).
-    ``extra_heuristics`` adds registered heuristics as extra columns.
+    Registered heuristics, or ``extra_heuristics`` instead, become extra columns.
     ``parent_vals`` are stored (p_txid, p_sats) rows used instead of
     ``parents`` (the incremental ingest keeps them as a table).
     """
     with_fee = with_fees(ledger_rows, parents, parent_vals)
     sizes = defaulted_sizes(with_fee)
-    heur = all_heuristic_columns("vin", "vout", extra=extra_heuristics or {})
+    heur = all_heuristic_columns("vin", "vout", extra=extra_heuristics)
     cols = [
         F.col("txid"),
         F.col("height").alias("block_height"),
@@ -73,7 +73,7 @@ def transaction_table(ingested: DataFrame) -> DataFrame:
 
 
 def heuristics_table(ingested: DataFrame) -> DataFrame:
-    return ingested.select(*HEURISTIC_COLUMNS)
+    return ingested.select(*HEURISTIC_COLUMNS, *(name for name in registered_heuristics() if name in ingested.columns))
 
 
 def ingest_chain(chain_txs: DataFrame) -> DataFrame:

@@ -73,6 +73,15 @@ def sampling_campaign_status(txs: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def campaign_plan(txs: DataFrame, ranges: DataFrame, end_year: int) -> DataFrame:
+    """Heights still to ingest in each unfinished sampling window up to ``end_year``."""
+    windows = ranges.filter((F.col("year") <= end_year) & (F.col("start_height") <= F.col("end_height")))
+    return sampling_campaign_status(txs, windows).filter(~F.col("completed")).select(
+        "year", F.col("resume_height").alias("from_height"), F.col("end_height").cast("int").alias("to_height"),
+        (F.col("end_height") - F.col("resume_height") + 1).cast("int").alias("blocks"),
+    )
+
+
 def status_latest(log: DataFrame) -> DataFrame:
     """Current state per block: the latest event (by logged_at, then event_id) and attempts."""
     latest = log.groupBy("block_height").agg(
@@ -156,6 +165,10 @@ def sampling_campaign_status_job(spark: SparkSession, folder: str) -> DataFrame:
     return sampling_campaign_status(ingested_from(spark, folder), read_table(spark, folder, SAMPLING_RANGES))
 
 
+def campaign_plan_job(spark: SparkSession, folder: str, end_year: int = 2023) -> DataFrame:
+    return campaign_plan(ingested_from(spark, folder), read_table(spark, folder, SAMPLING_RANGES), end_year)
+
+
 def status_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     return status_latest(read_table(spark, folder, INGEST_LOG))
 
@@ -204,6 +217,11 @@ FROM sampling_ranges r LEFT JOIN h ON h.block_height BETWEEN r.start_height AND
 GROUP BY r.year, r.start_height, r.end_height
 """
 
+CAMPAIGN_PLAN_SQL = f"""
+SELECT year, resume_height AS from_height, end_height AS to_height, end_height - resume_height + 1 AS blocks
+FROM ({SAMPLING_CAMPAIGN_STATUS_SQL}) WHERE NOT completed AND year <= 2023 AND start_height <= end_height
+"""
+
 STATUS_LATEST_SQL = """
 WITH latest AS (
   SELECT * FROM ingest_log

@@ -60,9 +60,9 @@ def heuristic_report(txs: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return txs.agg(
         F.count_if(flag("is_rbf")).alias("rbf_count"),
-        (F.count_if(flag("is_rbf")) * 100.0 / n).alias("rbf_pct"),
+        F.try_divide(F.count_if(flag("is_rbf")) * 100.0, n).alias("rbf_pct"),
         F.count_if(flag("equal_output")).alias("equal_count"),
-        (F.count_if(flag("equal_output")) * 100.0 / n).alias("equal_pct"),
+        F.try_divide(F.count_if(flag("equal_output")) * 100.0, n).alias("equal_pct"),
         F.avg("coinjoin_score").alias("score_mean"),
         F.percentile("coinjoin_score", 0.5).alias("score_median"),
         F.max("coinjoin_score").alias("score_max"),

@@ -72,8 +72,8 @@ def tx_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heuristics_view(txs: DataFrame, extra=None) -> DataFrame:
-    """One row per transaction with the built-in heuristics (and ``extra`` ones)."""
-    cols = H.all_heuristic_columns("vin", "vout", extra=extra or {})
+    """One row per transaction with the built-in heuristics and the registered ones (or ``extra`` instead)."""
+    cols = H.all_heuristic_columns("vin", "vout", extra=extra)
     return txs.select("txid", *[c.alias(n) for n, c in cols.items()], F.lit("").alias("notes"))
 
 
@@ -138,9 +138,13 @@ def ingest_blocks(spark: SparkSession, chain_txs: DataFrame, tx_path: str, heur_
         ingested.unpersist()
 
 
-def read_ingested(spark: SparkSession, tx_path: str, heur_path: str) -> DataFrame:
-    """Stored transactions joined with their stored heuristics."""
-    return spark.read.parquet(tx_path).join(spark.read.parquet(heur_path), "txid", "inner").select(
+def read_ingested(spark: SparkSession, tx_path: str, heur_path: str, all_transactions: bool = False) -> DataFrame:
+    """Stored transactions joined with their stored heuristics.
+
+    With ``all_transactions``, those without stored heuristics stay, with null heuristics.
+    """
+    how = "left" if all_transactions else "inner"
+    return spark.read.parquet(tx_path).join(spark.read.parquet(heur_path), "txid", how).select(
         *TRANSACTION_COLUMNS, *HEURISTIC_COLUMNS[1:]
     )
 

@@ -4,8 +4,8 @@ A poll stores the node's pool as one JSON object ``txid -> {fee, vsize,
 time, height}`` (fee in coins with 8 decimals, or null).  Payloads are parsed
 with ``from_json`` into a typed map; truncated or otherwise invalid payloads
 come back null and are routed to a quarantine frame instead of failing the
-job.  Fees are parsed straight into ``decimal(16,8)`` so totals in satoshi are
-exact.
+job, and so is a payload with anything after its object.  Fees are parsed as
+decimals with 16 places, summed exactly, and only then cut to whole satoshi.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from utxolake.functions.money import to_sat, to_sat_expr
+from utxolake.functions.money import SATOSHI_PER_COIN
 
 POOL_ENTRY = T.StructType(
     [
-        T.StructField("fee", T.DecimalType(16, 8)),
+        T.StructField("fee", T.DecimalType(28, 16)),
         T.StructField("vsize", T.IntegerType()),
         T.StructField("time", T.LongType()),
         T.StructField("height", T.IntegerType()),
@@ -26,10 +26,18 @@ POOL_ENTRY = T.StructType(
 )
 POOL_DOCUMENT = T.MapType(T.StringType(), POOL_ENTRY)
 
+#: SQL of satoshi per coin as a decimal that keeps all places of a fee in a product.
+_SATOSHI = f"CAST({SATOSHI_PER_COIN} AS DECIMAL(9,0))"
+
 
 def parsed_payload(payload: Column) -> Column:
-    """The payload as ``map<txid, entry>``; null when it is not a valid JSON object."""
-    return F.from_json(payload, POOL_DOCUMENT, {"mode": "PERMISSIVE"})
+    """The payload as ``map<txid, entry>``; null when it is not one valid JSON object.
+
+    Parsed as the only item of a list, because the parser ignores what follows a
+    complete object.
+    """
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(POOL_DOCUMENT), {"mode": "PERMISSIVE"})
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def with_parsed(polls: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def pool_entries(polls: DataFrame) -> DataFrame:
         "poll_id",
         "polled_at",
         "txid",
-        to_sat(F.col("e.fee")).alias("fee_sat"),
+        F.expr(f"CAST(e.fee * {_SATOSHI} AS BIGINT)").alias("fee_sat"),
         F.col("e.vsize").alias("vsize"),
         F.col("e.time").alias("time"),
         F.col("e.height").alias("height"),
@@ -65,8 +73,9 @@ def pool_entries(polls: DataFrame) -> DataFrame:
 def snapshot_row(valid: DataFrame) -> DataFrame:
     """Snapshot columns of each valid poll (no dedup)."""
     total_fee = F.expr(
-        "aggregate(map_values(entries_map), 0L, "
-        f"(acc, e) -> acc + coalesce({to_sat_expr('e.fee')}, 0L))"
+        "aggregate(map_values(entries_map), CAST(0 AS DECIMAL(28,16)), "
+        "(acc, e) -> CAST(acc + coalesce(e.fee, 0) AS DECIMAL(28,16)), "
+        f"total -> CAST(total * {_SATOSHI} AS BIGINT))"
     )
     return valid.select(
         "poll_id",
@@ -80,16 +89,20 @@ def snapshot_row(valid: DataFrame) -> DataFrame:
 
 
 def pool_snapshots(polls: DataFrame) -> DataFrame:
-    """One snapshot per distinct poll time among valid polls.
+    """One snapshot per distinct poll time among valid polls."""
+    valid, _ = split_valid(polls)
+    return first_snapshots(snapshot_row(valid))
 
-    Of several valid polls with the same ``polled_at`` (a poll stored twice)
-    the earliest received, then smallest ``poll_id``, is kept.
+
+def first_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One snapshot per poll time.
+
+    Of several with the same time (a poll stored twice) the earliest received,
+    then smallest ``poll_id``, is kept.
     """
-    valid, _ = split_valid(polls)
     w = Window.partitionBy("ts").orderBy("received_at", "poll_id")
     return (
-        snapshot_row(valid)
-        .withColumn("_first", F.row_number().over(w))
+        snapshots.withColumn("_first", F.row_number().over(w))
         .filter(F.col("_first") == 1)
         .select("ts", "total_tx", "total_size", "total_fee", "entries")
     )

@@ -20,6 +20,9 @@ SAMPLING_RANGES = "sampling_ranges"
 ERAS = "eras"
 FEE_SCENARIOS = "fee_scenarios"
 
+#: Files that a stream takes in one micro-batch.
+FILES_PER_BATCH = 100
+
 LEDGER_TABLES = (
     CHAIN_TXS,
     BLOCK_HEADERS,
@@ -40,6 +43,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Streaming read of a stored table, be it a single file or a folder of files."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a pattern may name a file, a plain path only a folder
+
+
 def register_tables(spark: SparkSession, folder: str, names=LEDGER_TABLES) -> list[str]:
     """Register the stored tables as temporary views under their own names."""
     for name in names:

@@ -33,7 +33,7 @@ from utxolake.plans.transactions import read_ingested
 from utxolake.session import ensure_checkpoint_dir, run_dir
 from utxolake.sinks.tables import append_new, read_stored
 from utxolake.sources.blocks import CHAIN_TX_COLUMNS, first_delivery
-from utxolake.sources.tables import CHAIN_TXS, read_table
+from utxolake.sources.tables import CHAIN_TXS, stream_table
 
 STREAM_COLUMNS = [
     "txid", "block_height", "ts", "fee", "feerate", "inputs_count", "outputs_count",
@@ -51,7 +51,6 @@ class IngestPaths:
         self.parents = os.path.join(base, "parent_values")
         self.status = os.path.join(base, "block_status")
         self.quarantine = os.path.join(base, "quarantine")
-        self.dedup = os.path.join(base, "first_delivery")
         self.checkpoint = os.path.join(base, "_checkpoint")
 
 
@@ -150,15 +149,21 @@ def stored_block_status(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 # -- deduplication only -------------------------------------------------------
 
-def dedup_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Store each txid once with the height and position of its first delivery."""
+def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store the first delivery of each txid within the batch."""
     rows = first_delivery(batch.select("txid", "height", "tx_pos"))
-    append_new(spark, rows, path, "txid")
+    append_new(spark, rows.withColumn("delivery", F.concat_ws(":", "txid", F.lit(batch_id))), path, "delivery")
+
+
+def stored_first_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Each txid once, with the smallest height and position over all batches, in whatever order they came."""
+    first = F.min(F.struct("height", "tx_pos")).alias("first")
+    return spark.read.parquet(path).groupBy("txid").agg(first).select("txid", "first.height", "first.tx_pos")
 
 
 def run_dedup_stream(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str):
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: dedup_batch(spark, df, path))
+        stream.writeStream.foreachBatch(lambda df, batch_id: dedup_batch(spark, df, batch_id, path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -167,14 +172,9 @@ def run_dedup_stream(spark: SparkSession, stream: DataFrame, path: str, checkpoi
 
 # -- jobs ---------------------------------------------------------------------
 
-def _chain_stream(spark: SparkSession, folder: str) -> DataFrame:
-    schema = read_table(spark, folder, CHAIN_TXS).schema
-    return block_stream(spark, folder, schema, file_glob=f"{CHAIN_TXS}.parquet")
-
-
 def _ingest_folder(spark: SparkSession, folder: str) -> IngestPaths:
     paths = IngestPaths(run_dir(spark, "stream-ingest"))
-    q = run_ingest_stream(spark, _chain_stream(spark, folder), paths)
+    q = run_ingest_stream(spark, stream_table(spark, folder, CHAIN_TXS), paths)
     q.awaitTermination()
     return paths
 
@@ -192,9 +192,9 @@ def stream_status_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-dedup")
     path = os.path.join(base, "first_delivery")
-    q = run_dedup_stream(spark, _chain_stream(spark, folder), path, os.path.join(base, "_checkpoint"))
+    q = run_dedup_stream(spark, stream_table(spark, folder, CHAIN_TXS), path, os.path.join(base, "_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(path).select("txid", "height", "tx_pos")
+    return stored_first_delivery(spark, path)
 
 
 STREAM_DEDUP_SQL = """

@@ -1,17 +1,11 @@
 """Pool polls as a stream: hourly pool statistics, late and repeated polls tolerated.
 
-Polls arrive in the order they are received.  Each valid poll becomes a
-snapshot row (see :mod:`utxolake.sources.pool`); repeated polls (the same
-poll time stored twice) are dropped with ``dropDuplicatesWithinWatermark``,
-and snapshots are counted in tumbling one-hour windows of the poll time.
-The watermark allows polls received up to three days late: streaming state
-is bounded by that delay, not by the length of the stream.
-
-The aggregation runs in update mode; every micro-batch appends the windows
-it changed, tagged with the batch id, to an update log (append-if-absent on
-``(window_start, batch_id)``, so a replayed batch adds nothing).  The current
-value of a window is its update with the largest batch id.  Invalid payloads
-are written to a quarantine table by a second query on the same source.
+Every micro-batch appends the snapshot row of each valid poll to a stored table
+keyed by ``poll_id``, and invalid polls to a quarantine table, so a replayed
+batch adds nothing.  Reading the statistics picks one snapshot per poll time by
+the same rule as the batch job and counts them in hours.  The result therefore
+does not depend on the order in which polls arrive or how late they are, and
+the stream keeps no state besides its checkpoint.
 """
 
 from __future__ import annotations
@@ -23,10 +17,9 @@ from pyspark.sql import functions as F
 
 from utxolake.session import run_dir
 from utxolake.sinks.tables import append_new
-from utxolake.sources.pool import parsed_payload, pool_snapshots, snapshot_row
-from utxolake.sources.tables import POOL_POLLS, read_table
+from utxolake.sources.pool import first_snapshots, pool_snapshots, snapshot_row, split_valid
+from utxolake.sources.tables import POOL_POLLS, stream_table
 
-LATE_POLLS = "3 days"
 WINDOW = "1 hour"
 
 
@@ -47,78 +40,36 @@ def hourly_pool_stats_batch(polls: DataFrame) -> DataFrame:
     return hourly_stats(pool_snapshots(polls))
 
 
-def stream_snapshots(polls_stream: DataFrame) -> DataFrame:
-    parsed = polls_stream.withColumn("entries_map", parsed_payload(F.col("payload")))
-    valid = parsed.filter(F.col("entries_map").isNotNull())
-    return (
-        snapshot_row(valid)
-        .withWatermark("ts", LATE_POLLS)
-        .dropDuplicatesWithinWatermark(["ts"])
-    )
-
-
 class PoolStreamPaths:
     def __init__(self, base: str):
-        self.updates = os.path.join(base, "hourly_updates")
+        self.snapshots = os.path.join(base, "snapshots")
         self.quarantine = os.path.join(base, "quarantine")
-        self.checkpoint = os.path.join(base, "_checkpoint_stats")
-        self.quarantine_checkpoint = os.path.join(base, "_checkpoint_quarantine")
+        self.checkpoint = os.path.join(base, "_checkpoint")
 
 
-def _write_updates(spark: SparkSession, updates: DataFrame, batch_id: int, path: str) -> None:
-    rows = updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-        "update_key", F.concat_ws(":", F.col("window_start").cast("string"), F.lit(str(batch_id)))
-    )
-    append_new(spark, rows, path, "update_key")
+def store_polls(spark: SparkSession, polls: DataFrame, paths: PoolStreamPaths) -> None:
+    """Apply one micro-batch of polls to the stored tables (idempotent)."""
+    valid, invalid = split_valid(polls)
+    append_new(spark, snapshot_row(valid), paths.snapshots, "poll_id")
+    append_new(spark, invalid, paths.quarantine, "poll_id")
 
 
-def run_pool_stream(spark: SparkSession, polls_stream: DataFrame, paths: PoolStreamPaths,
-                    available_now: bool = True):
-    """Start the statistics and quarantine queries; returns both handles."""
-    stats = (
-        hourly_stats(stream_snapshots(polls_stream))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_updates(spark, df, batch_id, paths.updates))
-        .option("checkpointLocation", paths.checkpoint)
+def run_pool_stream(spark: SparkSession, polls_stream: DataFrame, paths: PoolStreamPaths, available_now: bool = True):
+    """Start the query; with ``available_now`` it stops when the input is drained."""
+    writer = polls_stream.writeStream.foreachBatch(lambda df, _: store_polls(spark, df, paths)).option(
+        "checkpointLocation", paths.checkpoint
     )
-    bad = (
-        polls_stream.filter(parsed_payload(F.col("payload")).isNull())
-        .withColumn("reason", F.lit("payload is not a valid JSON object"))
-        .writeStream.format("parquet")
-        .option("path", paths.quarantine)
-        .option("checkpointLocation", paths.quarantine_checkpoint)
-    )
-    if available_now:
-        stats, bad = stats.trigger(availableNow=True), bad.trigger(availableNow=True)
-    return stats.start(), bad.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_hourly(spark: SparkSession, paths: PoolStreamPaths) -> DataFrame:
-    """The latest update of every window."""
-    log = spark.read.parquet(paths.updates)
-    latest = log.groupBy("window_start").agg(
-        F.max_by(F.struct("snapshots", "avg_total_tx", "max_total_tx", "sum_fee", "avg_entries"),
-                 F.col("batch_id")).alias("v")
-    )
-    return latest.select("window_start", "v.*")
-
-
-def pool_stream(spark: SparkSession, source: str, schema, file_glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    """Hourly statistics over all polls stored so far."""
+    return hourly_stats(first_snapshots(spark.read.parquet(paths.snapshots)))
 
 
 def stream_pool_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
-    schema = read_table(spark, folder, POOL_POLLS).schema
     paths = PoolStreamPaths(run_dir(spark, "pool-stream"))
-    stats, bad = run_pool_stream(spark, pool_stream(spark, folder, schema, f"{POOL_POLLS}.parquet"), paths)
-    stats.awaitTermination()
-    bad.awaitTermination()
+    run_pool_stream(spark, stream_table(spark, folder, POOL_POLLS), paths).awaitTermination()
     return current_hourly(spark, paths)
 
 

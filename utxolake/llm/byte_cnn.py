@@ -14,7 +14,7 @@ import numpy as np
 
 SYMBOLS = 128
 
-FOLD = np.zeros(256, dtype=np.int64)
+FOLD = np.zeros(256, dtype=np.int32)
 FOLD[33:128] = 2
 FOLD[ord("0") : ord("9") + 1] = 1
 FOLD[ord("a") : ord("z") + 1] = np.arange(3, 29)
@@ -33,6 +33,14 @@ class ByteCNN:
         self.bias = np.zeros(len(classes), dtype=np.float32)
         self._prepare()
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_pairs"}
+
+    def __setstate__(self, state: dict) -> None:
+        """Look-up tables are 60 times the size of the filters, so each worker makes its own."""
+        vars(self).update(state)
+        self._prepare()
+
     def _prepare(self) -> None:
         """Look-up tables by symbol pair, for taps 0-1, 2-3 and 4-5 of each filter."""
         self._pairs = [
@@ -95,7 +103,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def text_windows(text: np.ndarray, length: int) -> np.ndarray:
     """Folded symbols of a whole text in rows of ``length``; the last row is filled up with white space."""
     rows = max(1, -(-len(text) // length))
-    out = np.zeros(rows * length, dtype=np.int64)
+    out = np.zeros(rows * length, dtype=np.int32)
     out[: len(text)] = FOLD[text]
     return out.reshape(rows, length)
 

@@ -149,8 +149,9 @@ def reg_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_assignments(feats: DataFrame) -> tuple[P.ModelSpec, PipelineModel, DataFrame, float]:
-    spec, model = P.fit_kmeans(feats)
-    sil = P.silhouette(model, feats)
+    train = _train(feats)
+    spec, model = P.fit_kmeans(train)
+    sil = P.silhouette(model, train)
     return spec, model, P.predict(spec, model, feats), sil
 
 
@@ -208,7 +209,7 @@ def cluster_dist_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ml_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     feats = _features(spark, folder)
-    model = fit_isolation_forest(feats, ANOMALY_FEATURES)
+    model = fit_isolation_forest(train, ANOMALY_FEATURES)
     return model.predict(feats.select("txid", *ANOMALY_FEATURES)).select("txid", "prediction", "is_anomaly")
 
 

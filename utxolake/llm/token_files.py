@@ -12,8 +12,9 @@ with the end id appended, and where it starts within the file.
 
 The tokenizer's split pattern always starts a new token at a space that is
 followed by a visible character.  Texts are cut there, each distinct piece is
-encoded once per worker as long as it is remembered, and a document is put together from the ids of its
-pieces, which gives exactly the ids of the whole text.
+encoded once per worker as long as it is remembered, and a document is put
+together from the ids of its pieces, which gives exactly the ids of the whole
+text.
 
 Defined results: a null text counts as empty and has the end id alone.  Rows
 with equal ids, null ids first, follow each other in the order of their texts.
@@ -25,9 +26,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ from utxolake.session import run_dir
 from utxolake.sources.tables import read_table
 
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+SPACE_BEFORE_SPACE = re.compile(r" \s")
 
 #: Distinct pieces whose ids a worker remembers; it starts anew when they are more.
 REMEMBERED_PIECES = 1_000_000
@@ -65,22 +66,32 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self._tokenizer.get_vocab()
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)  # a token's name has a character per byte
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._ids: dict[str, bytes] = {}  # of a piece after a space, as 32-bit integers
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("i", e.ids).tobytes() for e in encoded]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode the pieces as one text, which takes half the time, and cut its ids where the pieces end."""
+        ids = self._encode(" " + " ".join(pieces))
+        piece_ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+        cuts = [0, *(4 * (np.searchsorted(np.cumsum(self._n_bytes[ids]), piece_ends) + 1)).tolist()]
+        packed = ids.tobytes()
+        self._ids.update((piece, packed[a:b]) for piece, a, b in zip(pieces, cuts, cuts[1:]))
 
     def __call__(self, text: str) -> np.ndarray:
         if len(self._ids) > REMEMBERED_PIECES:
             self._ids.clear()
-        first, *pieces = SPACE_BEFORE_WORD.split(text)
+        cut = SPACE_BEFORE_WORD.split if SPACE_BEFORE_SPACE.search(text + " ") else partial(str.split, sep=" ")
+        first, *pieces = cut(text)
         ids = list(map(self._ids.get, pieces))
         if None in ids:
-            new = list({piece for piece, known in zip(pieces, ids) if known is None})
-            self._ids.update(zip(new, self._encode([" " + piece for piece in new])))
+            self._learn(list({piece for piece, known in zip(pieces, ids) if known is None}))
             ids = map(self._ids.__getitem__, pieces)
-        return np.frombuffer(b"".join([*self._encode([first]), *ids]), dtype=np.int32)
+        return np.frombuffer(b"".join([self._encode(first).tobytes(), *ids]), dtype=np.int32)
 
 
 @lru_cache(maxsize=1)

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same
 from rows import coinbase, frame, out, outs, spend, tx
-from utxolake.plans import coverage, forensics, market, usage
+from utxolake.plans import coverage, forensics, market, pool, usage
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -17,8 +17,13 @@ from utxolake.plans import coverage, forensics, market, usage
         (usage.script_type_trend_job, usage.SCRIPT_TYPE_TREND_SQL),
         (usage.change_address_reuse_job, usage.CHANGE_ADDRESS_REUSE_SQL),
         (coverage.campaign_plan_job, coverage.CAMPAIGN_PLAN_SQL),
+        (forensics.address_balances_job, forensics.ADDRESS_BALANCES_SQL),
+        (forensics.peel_chains_job, forensics.PEEL_CHAINS_SQL),
+        (market.fee_by_target_job, market.FEE_BY_TARGET_SQL),
+        (pool.pool_turnover_job, pool.POOL_TURNOVER_SQL),
     ],
-    ids=["fee_percentiles_by_block", "pool_residency", "address_reuse", "script_type_trend", "change_address_reuse", "campaign_plan"],
+    ids=["fee_percentiles_by_block", "pool_residency", "address_reuse", "script_type_trend", "change_address_reuse", "campaign_plan",
+         "address_balances", "peel_chains", "fee_by_target", "pool_turnover"],
 )
 def test_against_oracle(spark, data_root, name, job, sql):
     folder = f"{data_root}/{name}"

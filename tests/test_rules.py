@@ -47,7 +47,7 @@ def test_registered_heuristic_adds_its_column(spark, tmp_path):
     spark.read.parquet(str(tmp_path / "h")).filter("txid = 'a'").write.parquet(str(tmp_path / "part"))
     read = lambda **k: transactions.read_ingested(spark, str(tmp_path / "t"), str(tmp_path / "part"), **k)
     assert read().count() == 1
-    assert {r.txid: r.is_rbf for r in read(all_transactions=True).collect()} == {"a": False, "b": None}
+    assert {r.txid: r.is_rbf for r in read(all_transactions=True).collect()} == {"a": False, "b": False}
 
 
 def test_heuristic_report_of_an_empty_table(spark):

@@ -148,6 +148,57 @@ def taint_haircut(txs: DataFrame, edges: DataFrame, hops: DataFrame) -> DataFram
     return reached.join(taint, "txid").select("txid", "hop", F.least(F.greatest("taint", F.lit(0.0)), F.lit(1.0)).alias("taint"))
 
 
+# -- peeling chains -----------------------------------------------------------------
+
+def peel_chains(txs: DataFrame) -> DataFrame:
+    """(start_txid, length, peeled_sat, start_height, end_height) per peeling chain.
+
+    A link of a chain has two outputs of different value and passes the larger
+    one on to the next link, whose only input it is.  A transaction therefore
+    continues at most one other, and its chain's start is found by jumping:
+    each round doubles the distance over which a transaction knows its
+    ancestor, so a chain of a million links takes twenty rounds.
+    """
+    base = run_dir(txs.sparkSession, "peel-chains")
+    sats = F.expr(f"transform(vout, o -> {to_sat_expr('o.value')})")
+    splits = stored(
+        txs.select("txid", "height", "tx_pos", "vin", sats.alias("sats"))
+        .filter((F.size("sats") == 2) & (F.col("sats")[0] != F.col("sats")[1]))
+        .select(
+            "txid", "height", "tx_pos",
+            F.array_min("sats").alias("peeled"),
+            F.when(F.col("sats")[0] > F.col("sats")[1], 0).otherwise(1).alias("rest_pos"),
+            F.when(F.size("vin") == 1, F.col("vin")[0]).alias("input"),
+        ),
+        f"{base}/splits",
+    )
+    child = splits.select(
+        "txid", F.struct("height", "tx_pos").alias("at"), F.col("input.txid").alias("prev"), F.col("input.vout").alias("pos")
+    ).filter("prev IS NOT NULL")
+    parent = splits.select(F.col("txid").alias("prev"), F.col("rest_pos").alias("pos"), F.struct("height", "tx_pos").alias("p_at"))
+    reached = stored(
+        child.join(parent, ["prev", "pos"]).filter("at > p_at").select("txid", F.col("prev").alias("start")), f"{base}/start-0"
+    )
+    for i in itertools.count(1):
+        jump = reached.select(F.col("txid").alias("start"), F.col("start").alias("further"))
+        nxt = stored(
+            reached.join(jump, "start", "left").select(
+                "txid", F.coalesce("further", "start").alias("start"), F.col("further").isNotNull().alias("moved")
+            ),
+            f"{base}/start-{i}",
+        )
+        reached = nxt.select("txid", "start")
+        if nxt.filter("moved").isEmpty():
+            break
+    members = reached.unionByName(reached.select(F.col("start").alias("txid"), "start").distinct())
+    return members.join(splits.select("txid", "height", "peeled"), "txid").groupBy(F.col("start").alias("start_txid")).agg(
+        F.count(F.lit(1)).alias("length"),
+        F.sum("peeled").cast("bigint").alias("peeled_sat"),
+        F.max(F.when(F.col("txid") == F.col("start"), F.col("height"))).alias("start_height"),
+        F.max("height").alias("end_height"),
+    )
+
+
 # -- address clustering -------------------------------------------------------------
 
 def input_addresses(txs_with_heuristics: DataFrame, edges: DataFrame) -> DataFrame:

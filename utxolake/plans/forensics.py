@@ -19,13 +19,16 @@ from utxolake.operators.graph import (
     address_clusters,
     coinbase_seeds,
     input_addresses,
+    peel_chains,
     spend_edges,
     taint_haircut,
     taint_hops,
 )
 from utxolake.operators.ingest import INGESTED_CTES_SQL
 from utxolake.plans.transactions import ledger_from
-from utxolake.sources.blocks import explode_outputs
+from utxolake.session import run_dir
+from utxolake.sinks.tables import stored
+from utxolake.sources.blocks import explode_inputs, explode_outputs
 
 TAINT_HOPS = 3
 
@@ -46,11 +49,73 @@ def taint_haircut_job(spark: SparkSession, folder: str, k: int = TAINT_HOPS) ->
     return taint_haircut(txs, edges, hops)
 
 
-def addr_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
-    txs = ledger_from(spark, folder)
+def paying_addresses(txs: DataFrame) -> DataFrame:
+    """(txid, address): input addresses of the ledger's transactions, mixing ones left out."""
     cols = heuristic_columns()
     heur = txs.select("txid", cols["equal_output"].alias("equal_output"), cols["coinjoin_score"].alias("coinjoin_score"))
-    return address_clusters(input_addresses(heur, spend_edges(txs)))
+    return input_addresses(heur, spend_edges(txs))
+
+
+def addr_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    return address_clusters(paying_addresses(ledger_from(spark, folder)))
+
+
+def wallet_flows(txs: DataFrame) -> DataFrame:
+    """(from_wallet, to_wallet, transactions, value_sat, first_height, last_height) between different wallets.
+
+    A wallet is an address cluster, or an address that never paid.  Payments
+    are summed up per transaction and receiving wallet first, so two wallets
+    that trade a lot meet in partial sums.
+    """
+    base = run_dir(txs.sparkSession, "wallet-flows")
+    payers = stored(paying_addresses(txs), f"{base}/payers")
+    wallets = stored(address_clusters(payers).select("address", F.col("cluster").alias("wallet")), f"{base}/wallets")
+    one_payer = payers.groupBy("txid").agg(F.min("address").alias("address"))  # all of them are in one wallet
+    paid_from = one_payer.join(wallets, "address").select("txid", F.col("wallet").alias("from_wallet"))
+    outputs = explode_outputs(txs).filter(F.col("address").isNotNull())
+    return (
+        outputs.join(paid_from, "txid")
+        .join(wallets, "address", "left")
+        .withColumn("to_wallet", F.coalesce("wallet", "address"))
+        .filter(F.col("from_wallet") != F.col("to_wallet"))
+        .groupBy("from_wallet", "to_wallet", "txid")
+        .agg(F.sum(F.coalesce("value_sat", F.lit(0))).alias("sat"), F.first("block_height").alias("height"))
+        .groupBy("from_wallet", "to_wallet")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum("sat").cast("bigint").alias("value_sat"),
+            F.min("height").cast("int").alias("first_height"),
+            F.max("height").cast("int").alias("last_height"),
+        )
+    )
+
+
+def wallet_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return wallet_flows(ledger_from(spark, folder))
+
+
+def address_balances(ledger_rows: DataFrame) -> DataFrame:
+    """(address, unspent_outputs, balance_sat, oldest_height): what each address holds at the end of the ledger.
+
+    An output is unspent when no input of the ledger names it.  Null values
+    count as 0.  Outputs are matched one by one, and a hot address only meets
+    in the sums that each task has made of its share.
+    """
+    spent = explode_inputs(ledger_rows).select(F.col("prev_txid").alias("txid"), F.col("prev_vout").alias("pos"))
+    unspent = explode_outputs(ledger_rows).filter(F.col("address").isNotNull()).join(spent, ["txid", "pos"], "left_anti")
+    return unspent.groupBy("address").agg(
+        F.count(F.lit(1)).alias("unspent_outputs"),
+        F.coalesce(F.sum("value_sat"), F.lit(0)).cast("bigint").alias("balance_sat"),
+        F.min("block_height").cast("int").alias("oldest_height"),
+    )
+
+
+def address_balances_job(spark: SparkSession, folder: str) -> DataFrame:
+    return address_balances(ledger_from(spark, folder))
+
+
+def peel_chains_job(spark: SparkSession, folder: str) -> DataFrame:
+    return peel_chains(ledger_from(spark, folder))
 
 
 def address_reuse(ledger_rows: DataFrame) -> DataFrame:
@@ -102,3 +167,31 @@ SELECT address, count(DISTINCT txid) AS receiving_txs, count(*) AS outputs, sum(
        count(DISTINCT txid) > 1 AS reused
 FROM outs WHERE address IS NOT NULL GROUP BY address
 """
+
+ADDRESS_BALANCES_SQL = INGESTED_CTES_SQL + """
+SELECT address, count(*) AS unspent_outputs, CAST(sum(coalesce(sat, 0)) AS BIGINT) AS balance_sat,
+       min(block_height) AS oldest_height
+FROM outs o
+WHERE address IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ins i WHERE i.prev_txid = o.txid AND i.prev_vout = o.pos)
+GROUP BY address
+"""
+
+PEEL_CHAINS_SQL = INGESTED_CTES_SQL.replace("WITH ledger", "WITH RECURSIVE ledger", 1) + """
+, splits AS (
+  SELECT txid, min(sat) AS peeled, arg_max(pos, sat) AS rest_pos
+  FROM outs GROUP BY txid HAVING count(*) = 2 AND count(DISTINCT sat) = 2),
+nodes AS (
+  SELECT s.*, l.height, l.tx_pos, len(l.vin) AS n_in, l.vin[1].txid AS prev_txid, l.vin[1].vout AS prev_vout
+  FROM splits s JOIN ledger l USING (txid)),
+links AS (
+  SELECT a.txid AS a, b.txid AS b FROM nodes a JOIN nodes b
+  ON b.n_in = 1 AND b.prev_txid = a.txid AND b.prev_vout = a.rest_pos AND (b.height, b.tx_pos) > (a.height, a.tx_pos)),
+chain AS (
+  SELECT DISTINCT a AS start_txid, a AS txid FROM links WHERE a NOT IN (SELECT b FROM links)
+  UNION ALL
+  SELECT c.start_txid, l.b FROM chain c JOIN links l ON l.a = c.txid)
+SELECT start_txid, count(*) AS length, CAST(sum(peeled) AS BIGINT) AS peeled_sat,
+       min(CASE WHEN txid = start_txid THEN height END) AS start_height, max(height) AS end_height
+FROM chain JOIN nodes USING (txid) GROUP BY start_txid
+"""

@@ -17,7 +17,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from utxolake.functions.heuristics import is_coinbase
@@ -29,6 +29,7 @@ from utxolake.sources.pool import pool_entries
 from utxolake.sources.tables import POOL_POLLS, read_table
 
 FEE_PERCENTILES = (0.1, 0.5, 0.9)
+TARGET_BLOCKS = (1, 3, 6, 12, 24, 144, 1008)
 
 
 def fee_percentiles_by_block(ledger_rows: DataFrame) -> DataFrame:
@@ -53,6 +54,51 @@ def fee_percentiles_by_block(ledger_rows: DataFrame) -> DataFrame:
     )
 
 
+def fee_by_target(txs: DataFrame, entries: DataFrame, targets: tuple[int, ...] = TARGET_BLOCKS) -> DataFrame:
+    """(target_blocks, transactions, feerate): lower median of what was paid to confirm within each target.
+
+    A transaction's rate is that of its first poll with a fee and a size.
+    Equal rates are counted before anything is put in order.  The counts per
+    hundredth of a satoshi show where each median lies, and only the rates in
+    that hundredth are then ordered.
+    """
+    rated = F.col("fee_sat").isNotNull() & (F.col("vsize") > 0)
+    first = F.min_by(F.when(rated, F.col("fee_sat") / F.col("vsize")), F.when(rated, F.struct("polled_at", "poll_id")))
+    pooled = entries.groupBy("txid").agg(F.min("height").alias("seen"), first.alias("rate")).filter("rate IS NOT NULL")
+    waited = txs.join(pooled, "txid").select((F.col("block_height") - F.col("seen")).alias("blocks"), "rate")
+    wanted = F.array(*map(F.lit, targets))
+    soonest = F.array_min(F.filter(wanted, lambda t: t >= F.col("blocks")))
+    counts = (
+        waited.groupBy(soonest.alias("soonest"), "rate")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.explode(F.filter(wanted, lambda t: t >= F.col("soonest"))).alias("target_blocks"), "rate", "n")
+        .withColumn("step", F.floor(F.col("rate") * 100))
+    )
+    so_far = Window.partitionBy("target_blocks").rowsBetween(Window.unboundedPreceding, 0)
+    steps = counts.groupBy("target_blocks", "step").agg(F.sum("n").alias("n")).select(
+        "target_blocks", "step",
+        (F.sum("n").over(so_far.orderBy("step")) - F.col("n")).alias("below"),
+        "n",
+        F.sum("n").over(Window.partitionBy("target_blocks")).alias("transactions"),
+    )
+    middle = steps.filter("2 * below < transactions AND 2 * (below + n) >= transactions").drop("n")  # a row per target
+    ranked = counts.join(F.broadcast(middle), ["target_blocks", "step"]).withColumn(
+        "upto", F.col("below") + F.sum("n").over(so_far.orderBy("rate"))
+    )
+    medians = ranked.filter("2 * upto >= transactions").groupBy("target_blocks").agg(
+        F.first("transactions").alias("transactions"), F.min("rate").alias("feerate")
+    )
+    every = txs.sparkSession.range(1).select(F.explode(wanted).alias("target_blocks"))
+    return every.join(medians, "target_blocks", "left").select(
+        "target_blocks", F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"), "feerate"
+    )
+
+
+def fee_by_target_job(spark: SparkSession, folder: str) -> DataFrame:
+    txs = ledger_from(spark, folder).select("txid", F.col("height").alias("block_height"))
+    return fee_by_target(txs, pool_entries(read_table(spark, folder, POOL_POLLS)))
+
+
 def pool_residency(txs: DataFrame, entries: DataFrame) -> DataFrame:
     """Per pooled txid: polls seen, first/last sighting, and confirmation when in the ledger."""
     seen = entries.groupBy("txid").agg(
@@ -103,3 +149,16 @@ SELECT s.txid, s.polls, s.first_seen_at, s.last_seen_at, CAST(s.first_seen_heigh
        epoch(t.ts) - epoch(s.first_seen_at) AS confirm_seconds
 FROM seen s LEFT JOIN txs t ON t.txid = s.txid
 """
+
+FEE_BY_TARGET_SQL = INGESTED_CTES_SQL + POOL_ENTRIES_CTE_SQL + """
+, seen AS (SELECT txid, min(height) AS height FROM pool_entries GROUP BY txid),
+rates AS (
+  SELECT txid, fee_sat / vsize AS rate FROM pool_entries WHERE fee_sat IS NOT NULL AND vsize > 0
+  QUALIFY row_number() OVER (PARTITION BY txid ORDER BY polled_at, poll_id) = 1),
+waited AS (
+  SELECT l.height - s.height AS blocks, r.rate
+  FROM ledger l JOIN seen s ON s.txid = l.txid JOIN rates r ON r.txid = l.txid)
+SELECT t AS target_blocks, count(rate) AS transactions, quantile_disc(rate, 0.5) AS feerate
+FROM (SELECT unnest([1, 3, 6, 12, 24, 144, 1008]) AS t) LEFT JOIN waited ON blocks <= t
+GROUP BY t
+"""

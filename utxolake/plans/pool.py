@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from utxolake.session import run_dir
 from utxolake.sinks.tables import append_new
-from utxolake.sources.pool import latest_snapshots, pool_entries, pool_snapshots, split_valid
-from utxolake.sources.tables import POOL_POLLS, read_table
+from utxolake.sources.pool import latest_snapshots, pool_entries, pool_snapshots, pool_turnover, split_valid
+from utxolake.sources.tables import CHAIN_TXS, POOL_POLLS, read_table
 
 
 def scan_pool_entries_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +28,14 @@ def ingest_pool_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(snap).select("ts", "total_tx", "total_size", "total_fee", "entries")
 
 
+def pool_turnover_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover between the stored snapshots of all polls."""
+    base = run_dir(spark, "turnover")
+    ingest_pool_snapshots(spark, read_table(spark, folder, POOL_POLLS), f"{base}/snapshots", f"{base}/quarantine")
+    txids = read_table(spark, folder, CHAIN_TXS).select("txid").filter("txid IS NOT NULL").distinct()
+    return pool_turnover(spark.read.parquet(f"{base}/snapshots"), txids)
+
+
 def scan_snapshots_job(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     return latest_snapshots(pool_snapshots(read_table(spark, folder, POOL_POLLS)), n)
 
@@ -62,6 +70,22 @@ SELECT poll_id, polled_at, txid, fee_sat, vsize, time, height FROM pool_entries
 
 INGEST_POOL_SNAPSHOTS_SQL = _VALID_POLLS_SQL + "SELECT * FROM snapshots"
 
+POOL_TURNOVER_SQL = _VALID_POLLS_SQL + """
+, kept AS (
+  SELECT polled_at AS ts, payload, lag(payload) OVER (ORDER BY polled_at) AS earlier FROM (
+    SELECT * FROM polls_ok QUALIFY row_number() OVER (PARTITION BY polled_at ORDER BY received_at, poll_id) = 1)),
+txids AS (
+  SELECT ts, list_distinct(json_keys(payload)) AS now, coalesce(list_distinct(json_keys(earlier)), []) AS old FROM kept),
+changes AS (
+  SELECT ts, now, old, list_filter(old, lambda x: NOT list_contains(now, x)) AS gone FROM txids),
+mined AS (
+  SELECT g.ts, count(*) AS n FROM (SELECT ts, unnest(gone) AS txid FROM changes) g
+  WHERE g.txid IN (SELECT txid FROM chain_txs WHERE txid IS NOT NULL) GROUP BY g.ts)
+SELECT c.ts, len(now) AS entries, len(now) - (len(old) - len(gone)) AS entered, len(old) - len(gone) AS stayed,
+       len(gone) AS gone, coalesce(n, 0) AS confirmed, len(gone) - coalesce(n, 0) AS dropped
+FROM changes c LEFT JOIN mined m ON m.ts = c.ts
+"""
+
 SCAN_SNAPSHOTS_SQL = _VALID_POLLS_SQL + """
 SELECT ts, total_tx, total_size, total_fee FROM snapshots ORDER BY ts DESC LIMIT 1000
 """

@@ -152,7 +152,8 @@ def bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
 def equal_width_histogram(values: DataFrame, value: str, bins: int, group: str | None = None) -> DataFrame:
     """Counts of ``value`` in ``bins`` equal bins from min to max (per ``group``).
 
-    Returns (group?, bin, left, right, count) with every bin present.  Two
+    ``group`` names a few measures, not a key of the data.  Returns
+    (group?, bin, left, right, count) with every bin present.  Two
     passes: min/max per group (a tiny table joined back by broadcast - one
     row per group), then a count per (group, bin).
     """
@@ -160,7 +161,7 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, group: str |
     v = values.filter(F.col(value).isNotNull())
     if group:
         stats = v.groupBy(group).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-        binned = v.join(stats, group)
+        binned = v.join(F.broadcast(stats), group)
     else:
         stats = v.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
         binned = v.withColumn("lo", stats.select("lo").scalar()).withColumn("hi", stats.select("hi").scalar())
@@ -207,7 +208,7 @@ def size_hist(txs: DataFrame, bins: int = SIZE_BINS, cut: float = 0.95) -> DataF
     """Histograms of size and vsize with values above the 95th percentile dropped."""
     m = measures(txs)
     p = m.groupBy("measure").agg(F.percentile("value", cut).alias("p"))
-    kept = m.join(p, "measure").filter(F.col("value") <= F.col("p")).select("measure", "value")
+    kept = m.join(F.broadcast(p), "measure").filter(F.col("value") <= F.col("p")).select("measure", "value")
     return equal_width_histogram(kept, "value", bins, group="measure")
 
 

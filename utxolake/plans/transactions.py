@@ -23,12 +23,14 @@ from utxolake.operators.ingest import (
     transaction_table,
 )
 from utxolake.session import run_dir
-from utxolake.sinks.tables import append_new
+from utxolake.sinks.tables import append_new, stored
 from utxolake.sources.blocks import (
+    block_transactions,
     explode_inputs,
     explode_outputs,
     ledger,
     parent_outputs,
+    parsed_documents,
     script_type_counts,
 )
 from utxolake.sources.tables import CHAIN_TXS, read_table
@@ -141,12 +143,39 @@ def ingest_blocks(spark: SparkSession, chain_txs: DataFrame, tx_path: str, heur_
 def read_ingested(spark: SparkSession, tx_path: str, heur_path: str, all_transactions: bool = False) -> DataFrame:
     """Stored transactions joined with their stored heuristics.
 
-    With ``all_transactions``, those without stored heuristics stay, with null heuristics.
+    With ``all_transactions``, those without stored heuristics stay: their flags read as false,
+    their other heuristics as null.
     """
     how = "left" if all_transactions else "inner"
-    return spark.read.parquet(tx_path).join(spark.read.parquet(heur_path), "txid", how).select(
-        *TRANSACTION_COLUMNS, *HEURISTIC_COLUMNS[1:]
-    )
+    rows = spark.read.parquet(tx_path).join(spark.read.parquet(heur_path), "txid", how)
+    return rows.select(*TRANSACTION_COLUMNS, *HEURISTIC_COLUMNS[1:]).fillna(False, ["is_rbf", "equal_output"])
+
+
+def ingest_block_documents(
+    spark: SparkSession, documents: DataFrame, tx_path: str, heur_path: str, quarantine_path: str
+) -> None:
+    """Ingest the JSON documents (column ``document``) that a node returns for its blocks.
+
+    Malformed documents are set aside whole, keyed by the hash of their text.
+    The documents are parsed once, into a table that the ingest then reads.
+    """
+    base = run_dir(spark, "block-documents")
+    parsed = stored(parsed_documents(documents.select("document").filter("document IS NOT NULL")).select(
+        F.when(F.col("block").isNull(), F.col("document")).alias("document"), "block"
+    ), f"{base}/parsed")
+    malformed = parsed.filter("block IS NULL").select(F.sha2("document", 256).alias("sha256"), "document")
+    append_new(spark, malformed, quarantine_path, "sha256")
+    ingest_blocks(spark, block_transactions(parsed.filter("block IS NOT NULL")), tx_path, heur_path)
+
+
+def backfill_heuristics(spark: SparkSession, chain_txs: DataFrame, tx_path: str, heur_path: str) -> None:
+    """Add the heuristics of stored transactions that lack them; stored rows stay as they are.
+
+    The stored tables hold no inputs and outputs, so these are read from
+    ``chain_txs``, for the missing transactions alone.
+    """
+    missing = spark.read.parquet(tx_path).select("txid").join(spark.read.parquet(heur_path).select("txid"), "txid", "left_anti")
+    append_new(spark, heuristics_view(ledger(chain_txs.join(missing, "txid", "left_semi"))), heur_path, "txid")
 
 
 def ingest_blocks_job(spark: SparkSession, folder: str) -> DataFrame:

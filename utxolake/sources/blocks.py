@@ -14,7 +14,7 @@ which the per-transaction joins downstream reuse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,29 +64,25 @@ CHAIN_TX_COLUMNS = [
 ]
 
 
-def read_block_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read block documents (JSON lines) into ``chain_txs``-shaped rows.
+def parsed_documents(documents: DataFrame, text_col: str = "document") -> DataFrame:
+    """``documents`` with a column ``block``; null when the text is not one whole JSON object.
 
-    Pruned blocks (no ``tx`` array) are skipped; ``tx_pos`` is the position in
-    the block.  Documents that are not valid JSON come back with null fields
-    and are dropped with the pruned ones.
+    Parsed as the only item of a list, because the parser ignores what follows a
+    complete object.
     """
-    docs = spark.read.schema(BLOCK_DOCUMENT).option("mode", "PERMISSIVE").json(path)
-    return (
-        docs.filter(F.col("tx").isNotNull())
-        .select(
-            F.col("hash").alias("block_hash"),
-            "height",
-            F.col("time").alias("block_time"),
-            F.posexplode("tx").alias("tx_pos", "tx"),
-        )
-        .select(
-            F.col("tx.txid").alias("txid"),
-            "block_hash", "height", "block_time",
-            F.col("tx_pos").cast("int").alias("tx_pos"),
-            "tx.size", "tx.vsize", "tx.weight", "tx.vin", "tx.vout",
-        )
-    )
+    text = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
+    items = F.from_json(text, T.ArrayType(BLOCK_DOCUMENT), {"mode": "PERMISSIVE"})
+    return documents.withColumn("block", F.when(F.size(items) == 1, F.get(items, F.lit(0))))
+
+
+def block_transactions(parsed: DataFrame) -> DataFrame:
+    """``chain_txs``-shaped rows of parsed documents; ``tx_pos`` is the position in the block.
+
+    Pruned blocks (no ``tx`` array) give no rows.
+    """
+    return parsed.select("block.*").select(
+        F.col("hash").alias("block_hash"), "height", F.col("time").alias("block_time"), F.posexplode("tx").alias("tx_pos", "t")
+    ).select("block_hash", "height", "block_time", "tx_pos", "t.*").select(*CHAIN_TX_COLUMNS)
 
 
 def first_delivery(rows: DataFrame, key: str = "txid") -> DataFrame:

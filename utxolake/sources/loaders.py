@@ -3,9 +3,8 @@
 * newest-N loads (training, scoring): a top-k by height with txid as the
   tie-break, planned as ``TakeOrderedAndProject`` (each task keeps its own
   top N, the driver merges N rows per task - never a full sort);
-* a repeatable per-year sample: rank by ``md5(txid || salt)`` within each
-  year, kept with ``row_number() <= N`` which Spark plans as a window group
-  limit (per-task top N before the shuffle);
+* a repeatable per-year sample: rank by ``md5(txid || salt)``, first within
+  parts of each year, then among the first N of all its parts;
 * range and year filters written as plain predicates on the height and on
   epoch seconds, so they reach the Parquet scan of stored tables;
 * the union of several height ranges loaded separately.
@@ -36,6 +35,10 @@ FULL_COLUMNS = [
 ]
 
 
+#: Parts of a year that are ranked on their own before the year as a whole.
+SAMPLE_SHARDS = 64
+
+
 def newest(txs: DataFrame, n: int, columns: list[str]) -> DataFrame:
     """The ``n`` rows with the largest height (ties by smaller txid)."""
     return txs.orderBy(F.col("block_height").desc(), F.col("txid").asc()).limit(n).select(*columns)
@@ -60,11 +63,20 @@ def scan_full(txs: DataFrame) -> DataFrame:
 
 
 def sample_yearly(txs: DataFrame, n: int = 5000, salt: str = "42") -> DataFrame:
-    """Up to ``n`` rows per UTC year, the smallest ``md5(txid || salt)`` first (ties by txid)."""
+    """Up to ``n`` rows per UTC year, the smallest ``md5(txid || salt)`` first (ties by txid).
+
+    The first ``n`` of each of ``SAMPLE_SHARDS`` parts of a year are found in separate tasks, so
+    the task that ranks the year gets a bounded number of rows.
+    """
     year = utc_year(epoch_seconds(F.col("ts")))
-    w = Window.partitionBy("year").orderBy(F.md5(F.concat(F.col("txid"), F.lit(salt))), F.col("txid"))
+    order = ["ticket", "txid"]
+    w = Window.partitionBy("year").orderBy(*order)
     return (
-        txs.withColumn("year", year)
+        txs.select("txid", "block_height", "feerate", "coinjoin_score", year.alias("year"))
+        .withColumn("ticket", F.md5(F.concat(F.col("txid"), F.lit(salt))))
+        .withColumn("shard", F.pmod(F.xxhash64("txid"), F.lit(SAMPLE_SHARDS)))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("year", "shard").orderBy(*order)))
+        .filter(F.col("rank") <= n)
         .withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= n)
         .select("year", "txid", F.col("rank").cast("int").alias("rank"), "block_height", "feerate", "coinjoin_score")

@@ -85,6 +85,7 @@ def snapshot_row(valid: DataFrame) -> DataFrame:
         F.col("bytes").cast("int").alias("total_size"),
         total_fee.alias("total_fee"),
         F.size("entries_map").cast("int").alias("entries"),
+        "payload",
     )
 
 
@@ -104,10 +105,38 @@ def first_snapshots(snapshots: DataFrame) -> DataFrame:
     return (
         snapshots.withColumn("_first", F.row_number().over(w))
         .filter(F.col("_first") == 1)
-        .select("ts", "total_tx", "total_size", "total_fee", "entries")
+        .select("ts", "total_tx", "total_size", "total_fee", "entries", "payload")
     )
 
 
+def pool_turnover(snapshots: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """(ts, entries, entered, stayed, gone, confirmed, dropped) per snapshot against the one before.
+
+    ``snapshots`` has (ts, payload), ``confirmed`` the distinct txids of the
+    ledger.  Every pooled transaction is counted for its own snapshot and for
+    the next one, so one aggregation by snapshot and txid compares all
+    neighbours.  Only the times of the snapshots, eight bytes a poll, are put
+    in order as a whole.
+    """
+    following = snapshots.select("ts", F.lead("ts").over(Window.orderBy("ts")).alias("next_ts"))
+    txids = F.array_distinct(F.map_keys(parsed_payload(F.col("payload"))))
+    pooled = snapshots.select("ts", F.explode(txids).alias("txid"))
+    here = pooled.select("ts", "txid", F.lit(True).alias("here"))
+    before = pooled.join(following.filter("next_ts IS NOT NULL"), "ts").select(F.col("next_ts").alias("ts"), "txid", F.lit(False).alias("here"))
+    seen = here.unionByName(before).groupBy("ts", "txid").agg(F.bool_or("here").alias("here"), F.bool_or(~F.col("here")).alias("before"))
+    found = seen.join(confirmed.select("txid", F.lit(True).alias("mined")), "txid", "left")
+    gone = ~F.col("here")
+    counts = found.groupBy("ts").agg(
+        F.count_if("here").alias("entries"),
+        F.count_if(~F.col("before")).alias("entered"),
+        F.count_if(F.col("here") & F.col("before")).alias("stayed"),
+        F.count_if(gone).alias("gone"),
+        F.count_if(gone & F.col("mined").isNotNull()).alias("confirmed"),
+        F.count_if(gone & F.col("mined").isNull()).alias("dropped"),
+    )
+    return snapshots.select("ts").join(counts, "ts", "left").fillna(0)
+
+
 def latest_snapshots(snapshots: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` newest snapshots, newest first (top-k, not a full sort)."""
     return snapshots.orderBy(F.col("ts").desc()).limit(n).select(

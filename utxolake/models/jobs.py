@@ -208,12 +208,16 @@ def cluster_dist_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ml_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     feats = _features(spark, folder)
-    model = fit_isolation_forest(train, ANOMALY_FEATURES)
+    model = fit_isolation_forest(feats, ANOMALY_FEATURES)
     return model.predict(feats.select("txid", *ANOMALY_FEATURES)).select("txid", "prediction", "is_anomaly")
 
 
 def pay_deviation(scored: DataFrame) -> DataFrame:
-    """Mean actual and predicted fee rate; rows paying above / below prediction by more than one std."""
+    """Mean actual and predicted fee rate; rows paying above / below prediction by more than one std.
+
+    Only rows with a known fee rate count; the feature table has 0 for unknown ones.
+    """
+    scored = scored.filter(F.col("feerate") > 0)
     std = F.col("std")
     diff = F.col("feerate") - F.col("predicted_feerate")
     return scored.withColumn("std", scored.select(F.stddev_samp("feerate")).scalar()).agg(
@@ -490,7 +494,7 @@ def model_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
         b = P.predict(spec, again, test).select("txid", F.col(spec.output).cast("double").alias("b"))
         d = a.join(b, "txid").agg(F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()
         rows.append((name, int(d["rows"]), float(d["d"] or 0.0)))
-    forest = fit_isolation_forest(_train(feats), ANOMALY_FEATURES)
+    forest = fit_isolation_forest(feats, ANOMALY_FEATURES)
     path = os.path.join(base, "anomaly")
     forest.save(spark, path)
     again = IsolationForestModel.load(spark, path)

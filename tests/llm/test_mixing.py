@@ -31,6 +31,30 @@ def test_sample_follows_the_targets(spark):
     assert got["small"] == 4000 and abs(got["large"] - 4000) < 300
 
 
+def test_a_tiny_category_hardly_changes_the_sample(spark):
+    docs = spark.range(20000).selectExpr(
+        "id AS doc_id", "repeat('text ', 20) AS text", "if(id % 4 = 0, 'de', 'en') AS lang", "if(id % 3 = 0, 'a', 'b') AS source"
+    )
+    odd = spark.createDataFrame([(-1, "a rare text", None, None)], "doc_id long, text string, lang string, source string")
+    drawn = [{r.doc_id for r in mixed_documents(d).filter("mixing.sampled").collect()} for d in (docs, docs.union(odd))]
+    assert len(drawn[0]) > 10000 and -1 in drawn[1]
+    assert len(drawn[0] ^ drawn[1]) < 0.01 * len(drawn[0])
+
+
+def test_small_cells_are_taken_whole_and_the_others_meet_the_targets(spark):
+    docs = spark.range(60000).selectExpr("id AS doc_id", "if(id < 50, 'rare', if(id % 3 = 0, 'a', 'b')) AS source", "if(id % 5 = 0, 'x', 'y') AS lang")
+    targets = {
+        "source": spark.createDataFrame([("rare", 0.002), ("a", 0.499), ("b", 0.499)], "source string, target double"),
+        "lang": spark.createDataFrame([("x", 0.3), ("y", 0.7)], "lang string, target double"),
+    }
+    mixed = sampled_to_targets(docs, {k: F.col(k) for k in targets}, F.lit(1.0), F.col("doc_id"), targets)
+    got = {(r.source, r.lang): r.p for r in mixed.groupBy("source", "lang").agg(F.sum("mixing.probability").alias("p")).collect()}
+    size = sum(got.values())
+    assert size > 50 / 0.002 and sum(p for (source, _), p in got.items() if source == "rare") == pytest.approx(50)
+    assert sum(p for (source, _), p in got.items() if source == "a") == pytest.approx((size - 50) / 2, rel=0.003)
+    assert sum(p for (_, lang), p in got.items() if lang == "x") == pytest.approx(0.3 * size, rel=0.003)
+
+
 def test_odd_rows(spark):
     rows = [(1, "some text", None, "a", 1), (1, "some text", None, "a", 1), (None, "some text", "", None, 1), (2, None, "en", "a", 1), (3, "", None, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, tokens int")

@@ -4,9 +4,14 @@ Each document falls into one cell per combination of source, language and
 topic.  Iterative proportional fitting rakes the cells' token weights: it
 scales them to the target share of each source, then of each language, then of
 each topic, and starts over until all three marginals hold at once.  A cell's
-sampling rate is its raked weight over its tokens.  The rates are scaled so
-that the largest is 1, which gives the largest sample that meets the targets
-without repeating a document, and each document is drawn by a hash of its id.
+sampling rate is its raked weight over its tokens, and each document is drawn
+by a hash of its id.
+
+No document is repeated, so no rate exceeds 1.  The sample is as large as it
+can be while the cells too small for their weight lack at most
+``MAX_SHORTFALL`` of it.  Those cells are taken whole and the others are raked
+again to make up for them.  A rare category thus never decides how much is
+kept of the large ones.
 
 Everything is DataFrame operations.  Documents are summed up into cells before
 any shuffle; a round works on the cells alone and is written to the shared
@@ -37,6 +42,8 @@ from utxolake.sources.tables import read_table
 TEMPERATURE = 0.8
 #: Largest relative deviation of a category's weight from its target.
 TOLERANCE = 0.001
+#: Largest share of the sample that cells with too few tokens may lack before the others are raked again.
+MAX_SHORTFALL = 0.01
 #: Bytes of UTF-8 text per token, for estimating tokens without encoding.
 BYTES_PER_TOKEN = 4
 
@@ -67,26 +74,39 @@ def tempered_targets(cells: DataFrame, dimension: str, temperature: float) -> Da
     return powers.select(dimension, (F.col("power") / F.lit(total)).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], path: str, tolerance: float = TOLERANCE) -> DataFrame:
+def rake(
+    cells: DataFrame, targets: dict[str, DataFrame], path: str, tolerance: float = TOLERANCE, size: float | None = None
+) -> DataFrame:
     """``cells`` with a ``weight`` whose sums per category meet ``targets``.
 
     ``cells`` has a column per key of ``targets`` and ``tokens`` above 0;
     ``targets`` holds (category, target) tables.  ``path`` is a new folder for
     the rounds.  Categories without a target get weight 0.
+
+    With a ``size``, ``cells`` already has weights from raking.  They are scaled
+    to that sum, and a cell whose weight reaches its tokens stays there while
+    the others of its categories are raked to what is left of the targets.
     """
-    cells = stored(cells.withColumn("weight", F.col("tokens")), f"{path}/round-0")
+    start = F.col("tokens") if size is None else F.least("tokens", F.col("weight") * F.lit(size))
+    held = F.lit(False) if size is None else F.col("weight") >= F.col("tokens")
+    limit = F.lit(float("inf")) if size is None else F.col("tokens")
+    cells = stored(cells.withColumn("weight", start), f"{path}/round-0")
     targets = {dimension: stored(table, f"{path}/target-{dimension}") for dimension, table in targets.items()}
     before = float("inf")
     for i in itertools.count(1):
         raked = cells.withColumn("off", F.lit(0.0))
         for dimension, table in targets.items():
-            sums = raked.groupBy(dimension).agg(F.sum("weight").alias("sum"))
+            sums = raked.groupBy(dimension).agg(
+                F.sum(F.when(held, 0.0).otherwise(F.col("weight"))).alias("sum"), F.sum(F.when(held, F.col("weight")).otherwise(0.0)).alias("held")
+            )
+            left = F.greatest(F.col("target") * F.lit(size or 1.0) - F.col("held"), F.lit(0.0))
             scale = sums.join(table, dimension, "left").select(
-                dimension, F.coalesce(F.try_divide("target", "sum"), F.lit(0.0)).alias("scale")
+                dimension, F.coalesce(F.try_divide(left, "sum"), F.lit(0.0)).alias("scale")
             )
             raked = raked.join(scale, dimension).select(
-                *targets, "tokens", (F.col("weight") * F.col("scale")).alias("weight"),
-                F.greatest("off", F.when(F.col("scale") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).alias("off"),
+                *targets, "tokens",
+                F.when(held, F.col("weight")).otherwise(F.least(F.col("weight") * F.col("scale"), limit)).alias("weight"),
+                F.greatest("off", F.when((F.col("scale") > 0) & ~held, F.abs(F.col("scale") - 1)).otherwise(0.0)).alias("off"),
             )
         raked = stored(raked, f"{path}/round-{i}")
         off = raked.agg(F.max("off")).first()[0] or 0.0
@@ -96,6 +116,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], path: str, tolerance:
         before = off
 
 
+def sample_size(cells: DataFrame, max_shortfall: float = MAX_SHORTFALL) -> float:
+    """Tokens of the largest sample of which the cells lack at most the share ``max_shortfall``.
+
+    The shortfall is piecewise linear in the size, so Newton steps down from
+    the size at which every cell is short end at the exact solution.
+    """
+    size, short = float("inf"), F.col("weight") > 0
+    while True:
+        tokens, weight = cells.agg(
+            F.sum(F.when(short, F.col("tokens"))), F.sum(F.when(short, F.col("weight"))) - F.lit(max_shortfall) * F.sum("weight")
+        ).first()
+        smaller = tokens / weight if tokens and weight > 0 else 0.0
+        if smaller >= size * (1 - 1e-9) or not smaller:
+            return min(size, smaller)
+        size, short = smaller, F.col("weight") * F.lit(smaller) > F.col("tokens")
+
+
 def sampled_to_targets(
     docs: DataFrame,
     categories: dict[str, Column],
@@ -115,9 +152,9 @@ def sampled_to_targets(
     cells = docs.select(*cell, tokens.alias("tokens")).filter("tokens > 0").groupBy(*categories).agg(F.sum("tokens").alias("tokens"))
     cells = stored(cells, f"{path}/cells")
     aims = {key: tempered_targets(cells, key, temperature) for key in categories} | (targets or {})
-    rates = rake(cells, aims, path).withColumn("rate", F.col("weight") / F.col("tokens"))
-    top = rates.agg(F.max("rate")).first()[0]
-    rates = rates.select(F.struct(*categories).alias("_cell"), (F.col("rate") / F.lit(top)).alias("_probability"))
+    raked = rake(cells, aims, f"{path}/free")
+    rates = rake(raked, aims, f"{path}/bounded", size=sample_size(raked))
+    rates = rates.select(F.struct(*categories).alias("_cell"), (F.col("weight") / F.col("tokens")).alias("_probability"))
     ticket = F.pmod(F.xxhash64(draw_by, F.lit("mixing")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     joined = docs.withColumns({"_of_cell": F.struct(*cell), "_tokens": tokens}).join(
         rates, F.col("_of_cell") == F.col("_cell"), "left"

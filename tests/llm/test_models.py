@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from utxolake.llm.boosted_trees import BoostedTrees
@@ -97,3 +98,22 @@ def test_edited_leaks_are_found_and_clean_texts_are_not(spark):
     got = {(r.doc_id, r.item_id) for r in benchmark_leaks(table, benchmark).collect()}
     assert got == {(i, i % 4) for i in range(80)}
     assert benchmark_leaks(table, benchmark.limit(0)).count() == 0 == benchmark_leaks(table.limit(0), benchmark).count()
+
+
+@pytest.mark.parametrize("edit", ["every 5th replaced", "every 4th replaced", "word put in after every 2nd"])
+def test_evenly_edited_leaks_are_found(spark, edit):
+    """Made-up items; other documents hold them verbatim, so that no run of their words is rare."""
+    rng = random.Random(7)
+    items = [prose(rng, "en", n) for n in (20, 30, 40, 60)]
+
+    def edited(text):
+        words = text.split()
+        if edit.startswith("every"):
+            step = int(edit[6])
+            return " ".join("edited" if k % step == step - 1 else w for k, w in enumerate(words))
+        return " ".join(w + " edited" * (k % 2) for k, w in enumerate(words))
+
+    docs = [(i, f"{prose(rng, 'en', 100)} {edited(items[i % 4]) if i < 40 else items[i % 4]} {prose(rng, 'en', 100)}") for i in range(60)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i % 4) for i in range(60)}

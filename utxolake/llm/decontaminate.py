@@ -1,17 +1,23 @@
 """Documents that contain benchmark items, verbatim, edited or paraphrased.
 
 1. Benchmark items are cut into passages of at most ``PASSAGE_WORDS`` words.
-2. One pass over the corpus counts in how many documents each of the passages'
-   ``SEED_WORDS``-word runs occurs.  In every stretch of successive runs the
-   rarest becomes a seed, so a passage has seeds all along its length, however
-   often it has leaked.
-3. A second pass looks the seeds up in every document.  Each hit marks a place
-   where a passage may lie, and Smith-Waterman alignment over words scores it:
-   2 for an equal word, -1 for another word or a gap.  The similarity is the
-   score over that of a verbatim copy.
+2. Every pair of neighbouring words of a passage is a seed.  One pass over the
+   corpus looks the seeds up in every document, and each hit marks a place
+   where the passage may lie.
+3. A copy with few pairs left must hold nearly all words of the passage, each
+   parted from the next by an edit.  Places that have neither the pairs nor the
+   words for the wanted similarity are dropped.
+4. Smith-Waterman alignment over words scores the rest: 2 for an equal word, -1
+   for another word or a gap.  The similarity is the score over that of a
+   verbatim copy.
+
+No seed is left out for being common, as an edited copy may have kept only
+common ones.  At a wanted similarity of a half, the only copies without a seed
+are those with a foreign word between all of the passage's words; their score
+exceeds the limit by one point at most.
 
 Documents are never shuffled.  The benchmark goes to the workers in blocks of
-at most ``BLOCK_BYTES`` of text, one pair of passes for each block.
+at most ``BLOCK_BYTES`` of text, one pass for each block.
 
 Defined results: words compare without regard to the case of A-Z and to ASCII
 white space.  Items with fewer than ``MIN_WORDS`` words, null and empty ones
@@ -33,9 +39,9 @@ from utxolake.sources.tables import read_table
 
 MIN_WORDS = 8
 PASSAGE_WORDS = 64
-SEED_WORDS = 3
-#: Successive runs of words of which the rarest is a seed.
-STRETCH = 3
+SEED_WORDS = 2
+#: Hits whose places start within so many words of each other are aligned together.
+PLACE_WORDS = 16
 MIN_SIMILARITY = 0.5
 BLOCK_BYTES = 8 << 20
 #: Places aligned at once.
@@ -80,16 +86,15 @@ class PassageIndex:
                 for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
                     self.items.append(i)
                     self.passages.append(part)
-        self._runs = [ngram_hashes(passage, SEED_WORDS) for passage in self.passages]
-        self._use(
-            np.concatenate([*self._runs, np.empty(0, np.uint64)]),
-            np.repeat(np.arange(len(self._runs)), [len(r) for r in self._runs]).astype(np.int64),
-            np.concatenate([*(np.arange(len(r)) for r in self._runs), np.empty(0, np.int64)]),
-        )
-
-    def _use(self, hashes: np.ndarray, passages: np.ndarray, offsets: np.ndarray) -> None:
+        self.lengths = np.array([len(p) for p in self.passages], dtype=np.int64)
+        self._first_word = np.cumsum(self.lengths) - self.lengths
+        self._vocabulary, self._word = np.unique(np.concatenate([*self.passages, np.empty(0, np.uint64)]), return_inverse=True)
+        runs = [ngram_hashes(passage, SEED_WORDS) for passage in self.passages]
+        hashes = np.concatenate([*runs, np.empty(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
-        self._hash, self._passage, self._offset = hashes[order], passages[order], offsets[order]
+        self._hash = hashes[order]
+        self._passage = np.repeat(np.arange(len(runs)), [len(r) for r in runs]).astype(np.int64)[order]
+        self._offset = np.concatenate([*(np.arange(len(r)) for r in runs), np.empty(0, np.int64)])[order]
         self._maybe = np.zeros(1 << 20, dtype=bool)
         self._maybe[self._hash >> np.uint64(44)] = True
 
@@ -99,17 +104,15 @@ class PassageIndex:
         found = np.searchsorted(self._hash, runs[maybe])
         return maybe[self._hash[np.minimum(found, len(self._hash) - 1)] == runs[maybe]] if len(self._hash) else maybe[:0]
 
-    def keep_rarest(self, documents: dict[int, int]) -> None:
-        """Keep the rarest run of every stretch as a seed; ``documents`` counts those that hold a run."""
-        chosen = []
-        for passage, runs in enumerate(self._runs):
-            counts = np.array([documents.get(int(run), 0) for run in runs.view(np.int64)])
-            for start in range(0, len(runs), STRETCH):
-                offset = start + int(counts[start : start + STRETCH].argmin())
-                chosen.append((runs[offset], passage, offset))
-        if chosen:
-            hashes, passages, offsets = zip(*chosen)
-            self._use(np.array(hashes, np.uint64), np.array(passages), np.array(offsets))
+    def _words_in(self, words: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """How many words of each of the passages occur in a text."""
+        found = np.minimum(np.searchsorted(self._vocabulary, words), len(self._vocabulary) - 1)
+        present = np.zeros(len(self._vocabulary), dtype=bool)
+        present[found[self._vocabulary[found] == words]] = True
+        lengths = self.lengths[passages]
+        starts = np.cumsum(lengths) - lengths
+        own = np.arange(lengths.sum()) + np.repeat(self._first_word[passages] - starts, lengths)
+        return np.add.reduceat(present[self._word[own]], starts, dtype=np.int64)
 
     def leaks(self, words: np.ndarray, min_similarity: float) -> list[tuple[int, float, int]]:
         """(item, similarity, end word) of every item found in a text."""
@@ -118,23 +121,44 @@ class PassageIndex:
         if not len(hits):
             return []
         first, last = (np.searchsorted(self._hash, runs[hits], side) for side in ("left", "right"))
-        entry = np.concatenate([np.arange(a, b) for a, b in zip(first, last)])
-        passage = self._passage[entry]
-        start = np.repeat(hits, last - first) - self._offset[entry]
-        # hits a few words apart belong to one place
-        places = np.unique(np.stack([passage, start // (PASSAGE_WORDS // 4)], axis=1), axis=0)
+        count = last - first
+        entry = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+        start = np.repeat(hits, count) - self._offset[entry]
+        # one sorted number per hit: its passage, then where the passage would start; the margin keeps passages apart
+        margin = 4 * PASSAGE_WORDS
+        span = -(-(len(words) + 2 * margin) // PLACE_WORDS) * PLACE_WORDS
+        at = np.sort(self._passage[entry] * span + start + margin)
+        place = np.unique(at // PLACE_WORDS) * PLACE_WORDS
+        passage, low = place // span, place % span - margin
+        length, shift = self.lengths[passage], self._shift(passage, min_similarity)
+        pairs = np.searchsorted(at, place + PLACE_WORDS + shift) - np.searchsorted(at, place - shift)
+        candidates, which = np.unique(passage, return_inverse=True)
+        likely = self._enough(self._words_in(words, candidates)[which], pairs, length, min_similarity)
         found: dict[int, tuple[float, int]] = {}
+        places = np.stack([passage, low, pairs, shift], axis=1)[likely]
         for k in range(0, len(places), BATCH_PLACES):
             self._align(words, places[k : k + BATCH_PLACES], min_similarity, found)
         return [(item, *best) for item, best in sorted(found.items())]
 
+    def _shift(self, passage: np.ndarray, min_similarity: float) -> np.ndarray:
+        """Most words that gaps can move a part of a similar enough copy."""
+        return np.floor(MATCH * self.lengths[passage] * (1 - min_similarity)).astype(np.int64)
+
+    @staticmethod
+    def _enough(equal, pairs, length, min_similarity: float):
+        """Whether so many equal words and pairs can reach the similarity.
+
+        Equal words that are not neighbours cost a point for what parts them,
+        so n of them with p pairs score at most 2n - (n - 1 - p), and 2n at best.
+        """
+        return np.minimum(MATCH * equal, equal + 1 + pairs) >= MATCH * length * min_similarity
+
     def _align(self, words: np.ndarray, places: np.ndarray, min_similarity: float, found: dict) -> None:
         todo = []
-        for passage, bucket in places:
-            wanted, slack = self.passages[passage], PASSAGE_WORDS // 4
-            low = max(0, int(bucket) * slack - slack)
-            place = words[low : int(bucket) * slack + len(wanted) + 2 * slack]
-            if np.isin(wanted, place).sum() >= min_similarity * len(wanted):  # else no alignment can reach it
+        for passage, start, pairs, shift in places.tolist():
+            wanted, low = self.passages[passage], max(0, start - shift)
+            place = words[low : start + PLACE_WORDS + len(wanted) + shift]
+            if self._enough(np.isin(wanted, place).sum(), pairs, len(wanted), min_similarity):
                 todo.append((passage, low, wanted, place))
         if not todo:
             return
@@ -148,22 +172,6 @@ class PassageIndex:
                 found[item] = (similarity, low + int(end))
 
 
-def _seed_counts(docs: DataFrame, text_col: str, index: PassageIndex) -> dict[int, int]:
-    """Number of documents that hold each run of words of the benchmark block."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            runs = (ngram_hashes(hasher(text), SEED_WORDS) for text in utf8_views(batch.column(0)))
-            found = np.concatenate([np.empty(0, np.uint64), *(np.unique(r[index.known(r)]) for r in runs)])
-            values, counts = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["run", "documents"])
-
-    parts = docs.select(text_col).mapInArrow(count, "run long, documents long")
-    counts = parts.groupBy("run").agg(F.sum("documents").alias("documents")).toArrow()  # at most one row per run of the block
-    return dict(zip(counts["run"].to_pylist(), counts["documents"].to_pylist()))
-
-
 def leaked_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", min_similarity: float = MIN_SIMILARITY) -> Column:
     """Column over ``docs``: array of struct(item_id, similarity, end_word), one for each benchmark item in the text."""
     items = benchmark.select("item_id", "text").filter("text IS NOT NULL")
@@ -173,7 +181,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     columns = []
     for block in range(blocks):
         index = PassageIndex(items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow())
-        index.keep_rarest(_seed_counts(docs, text_col, index))
         columns.append(_finder(index, min_similarity, kind)(text_col))
     return F.concat(*columns)
 

@@ -11,7 +11,7 @@ def test_block_documents_are_ingested_or_set_aside(spark, tmp_path):
     paid = {"txid": "a", "size": 9, "vin": [{"coinbase": "00", "sequence": 1}], "vout": [{"value": 0.00000001, "n": 0}]}
     spent = {"txid": "b", "vsize": 1, "vin": [{"txid": "a", "vout": 0}], "vout": []}
     block = json.dumps({"hash": "h", "height": 7, "time": 1719533378, "tx": [paid, {"size": 1, "vin": [], "vout": []}, spent]})
-    malformed = [block[: len(block) // 2], block + "x", "", "[1]"]
+    malformed = [block[: len(block) // 2], block + "x", block + "] x", block + "} x", block + "}] x", "", "[1]"]
     documents = spark.createDataFrame([(d,) for d in [block, block, '{"hash": "p", "height": 8}', None, *malformed]], "document string")
     paths = [str(tmp_path / name) for name in ("t", "h", "q")]
     for _ in range(2):  # a rerun adds nothing

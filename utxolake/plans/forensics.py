@@ -25,6 +25,8 @@ from utxolake.operators.graph import (
     taint_hops,
 )
 from utxolake.operators.ingest import INGESTED_CTES_SQL
+from utxolake.operators.ranking import page_rank
+from utxolake.operators.tracing import taint_fifo
 from utxolake.plans.transactions import ledger_from
 from utxolake.session import run_dir
 from utxolake.sinks.tables import stored
@@ -94,6 +96,16 @@ def wallet_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     return wallet_flows(ledger_from(spark, folder))
 
 
+def wallet_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallets ranked by the payments that lead to them; services and hubs come out on top."""
+    return page_rank(wallet_flows(ledger_from(spark, folder)))
+
+
+def taint_fifo_job(spark: SparkSession, folder: str) -> DataFrame:
+    txs = ledger_from(spark, folder)
+    return taint_fifo(txs, coinbase_seeds(txs))
+
+
 def address_balances(ledger_rows: DataFrame) -> DataFrame:
     """(address, unspent_outputs, balance_sat, oldest_height): what each address holds at the end of the ledger.
 

@@ -23,13 +23,19 @@ from pyspark.sql import functions as F
 from utxolake.functions.heuristics import is_coinbase
 from utxolake.operators.fees import with_fees
 from utxolake.operators.ingest import INGESTED_CTES_SQL, ingested_from
+from utxolake.operators.joins import latest_before
+from utxolake.plans.pool import stored_snapshots
 from utxolake.plans.temporal import POOL_ENTRIES_CTE_SQL
 from utxolake.plans.transactions import ledger_from
-from utxolake.sources.pool import pool_entries
+from utxolake.session import run_dir
+from utxolake.sinks.tables import stored
+from utxolake.sources.pool import pool_entries, snapshot_entries
 from utxolake.sources.tables import POOL_POLLS, read_table
 
 FEE_PERCENTILES = (0.1, 0.5, 0.9)
 TARGET_BLOCKS = (1, 3, 6, 12, 24, 144, 1008)
+#: Transactions that are compared with the entries of one snapshot in one task.
+TRANSACTIONS_PER_SWEEP = 100_000
 
 
 def fee_percentiles_by_block(ledger_rows: DataFrame) -> DataFrame:
@@ -54,6 +60,44 @@ def fee_percentiles_by_block(ledger_rows: DataFrame) -> DataFrame:
     )
 
 
+def pool_at_confirmation(txs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The pool just before each transaction's block: its size, and how much of it offered a higher fee rate.
+
+    ``snapshots`` is the stored snapshot table.  Block times, a few per block,
+    find their snapshot; the transactions follow by their time.  Those of one
+    snapshot and its entries are put in order of fee rate once, and the running
+    total of the entries' size is what outbids a transaction.  A snapshot that
+    very many transactions look back to is swept in several tasks, each with all
+    of its entries.
+    """
+    path = run_dir(txs.sparkSession, "pool-at-confirmation")
+    own = txs.select("txid", "block_height", "ts", "feerate")
+    seen = stored(latest_before(own, snapshots, event="snapshot_ts"), f"{path}/times")
+    judged = stored(own.join(seen, "ts").drop("ts"), f"{path}/transactions")
+    parts = judged.groupBy("snapshot_ts").agg(F.ceil(F.count("feerate") / TRANSACTIONS_PER_SWEEP).alias("parts"))
+    parts = stored(parts, f"{path}/parts")
+
+    rated = judged.filter("feerate IS NOT NULL").join(parts, "snapshot_ts").select(
+        "snapshot_ts", F.pmod(F.xxhash64("txid"), F.col("parts")).alias("part"), F.col("feerate").alias("rate"), "txid", F.lit(0).alias("vsize")
+    )
+    used = snapshots.join(parts.withColumnRenamed("snapshot_ts", "ts"), "ts").filter("parts > 0")
+    offers = snapshot_entries(used, "parts").filter("fee_sat IS NOT NULL AND vsize > 0").select(
+        F.col("ts").alias("snapshot_ts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        (F.col("fee_sat") / F.col("vsize")).alias("rate"), F.lit(None).cast("string").alias("txid"), "vsize",
+    )
+    # at equal rates, transactions come before entries: these don't outbid them
+    higher = Window.partitionBy("snapshot_ts", "part").orderBy(F.desc("rate"), F.desc_nulls_last("txid")).rowsBetween(Window.unboundedPreceding, 0)
+    outbid = rated.unionByName(offers).withColumn("outbid_vsize", F.sum("vsize").over(higher)).filter("txid IS NOT NULL")
+    facts = snapshots.select(F.col("ts").alias("snapshot_ts"), "total_tx", "total_size")
+    return judged.join(facts, "snapshot_ts").join(outbid.select("txid", "outbid_vsize"), "txid", "left").select(
+        "txid", "block_height", "feerate", "snapshot_ts", "total_tx", "total_size", F.col("outbid_vsize").cast("bigint")
+    )
+
+
+def pool_at_confirmation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return pool_at_confirmation(ingested_from(spark, folder), stored_snapshots(spark, folder))
+
+
 def fee_by_target(txs: DataFrame, entries: DataFrame, targets: tuple[int, ...] = TARGET_BLOCKS) -> DataFrame:
     """(target_blocks, transactions, feerate): lower median of what was paid to confirm within each target.
 
@@ -162,3 +206,22 @@ SELECT t AS target_blocks, count(rate) AS transactions, quantile_disc(rate, 0.5)
 FROM (SELECT unnest([1, 3, 6, 12, 24, 144, 1008]) AS t) LEFT JOIN waited ON blocks <= t
 GROUP BY t
 """
+
+POOL_AT_CONFIRMATION_SQL = INGESTED_CTES_SQL + """
+, polls_ok AS (
+  SELECT *, polled_at::TIMESTAMPTZ AS polled FROM pool_polls WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY polled_at ORDER BY received_at, poll_id) = 1),
+offers AS (
+  SELECT p.polled, CAST(CAST(json_extract_string(p.payload, '$."' || k.key || '".fee') AS DECIMAL(38,8)) * 100000000 AS BIGINT) AS fee,
+         CAST(json_extract(p.payload, '$."' || k.key || '".vsize') AS INTEGER) AS vsize
+  FROM polls_ok p, LATERAL (SELECT unnest(json_keys(p.payload)) AS key) k),
+judged AS (
+  SELECT t.txid, t.block_height, t.feerate, p.polled, p.size, p.bytes FROM txs t ASOF JOIN polls_ok p ON t.ts > p.polled),
+rates AS (SELECT DISTINCT polled, feerate FROM judged WHERE feerate IS NOT NULL),
+outbid AS (
+  SELECT r.polled, r.feerate, coalesce(sum(o.vsize), 0) AS vsize
+  FROM rates r LEFT JOIN offers o ON o.polled = r.polled AND o.vsize > 0 AND o.fee / o.vsize > r.feerate GROUP BY 1, 2)
+SELECT j.txid, j.block_height, j.feerate, j.polled AS snapshot_ts, CAST(j.size AS INTEGER) AS total_tx,
+       CAST(j.bytes AS INTEGER) AS total_size, CAST(b.vsize AS BIGINT) AS outbid_vsize
+FROM judged j LEFT JOIN outbid b ON b.polled = j.polled AND b.feerate = j.feerate
+"""

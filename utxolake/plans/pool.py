@@ -28,12 +28,17 @@ def ingest_pool_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(snap).select("ts", "total_tx", "total_size", "total_fee", "entries")
 
 
+def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots of all polls, stored and read back."""
+    base = run_dir(spark, "snapshots")
+    ingest_pool_snapshots(spark, read_table(spark, folder, POOL_POLLS), f"{base}/snapshots", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/snapshots")
+
+
 def pool_turnover_job(spark: SparkSession, folder: str) -> DataFrame:
     """Turnover between the stored snapshots of all polls."""
-    base = run_dir(spark, "turnover")
-    ingest_pool_snapshots(spark, read_table(spark, folder, POOL_POLLS), f"{base}/snapshots", f"{base}/quarantine")
     txids = read_table(spark, folder, CHAIN_TXS).select("txid").filter("txid IS NOT NULL").distinct()
-    return pool_turnover(spark.read.parquet(f"{base}/snapshots"), txids)
+    return pool_turnover(stored_snapshots(spark, folder), txids)
 
 
 def scan_snapshots_job(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from utxolake.functions.jsontext import whole_object
 from utxolake.functions.money import to_sat
 
 INPUT = T.StructType(
@@ -65,14 +66,8 @@ CHAIN_TX_COLUMNS = [
 
 
 def parsed_documents(documents: DataFrame, text_col: str = "document") -> DataFrame:
-    """``documents`` with a column ``block``; null when the text is not one whole JSON object.
-
-    Parsed as the only item of a list, because the parser ignores what follows a
-    complete object.
-    """
-    text = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
-    items = F.from_json(text, T.ArrayType(BLOCK_DOCUMENT), {"mode": "PERMISSIVE"})
-    return documents.withColumn("block", F.when(F.size(items) == 1, F.get(items, F.lit(0))))
+    """``documents`` with a column ``block``; null when the text is not one whole JSON object."""
+    return documents.withColumn("block", whole_object(F.col(text_col), BLOCK_DOCUMENT))
 
 
 def block_transactions(parsed: DataFrame) -> DataFrame:

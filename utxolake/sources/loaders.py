@@ -94,13 +94,13 @@ def filter_year(txs: DataFrame, year: int) -> DataFrame:
 
 
 def union_ranges(txs: DataFrame, ranges: list[tuple[int, int, int]]) -> DataFrame:
-    """Rows of each (year, start, end) range loaded separately, combined, each row once."""
+    """Rows of each (year, start, end) range loaded separately, combined, each row once; none without ranges."""
     parts = [
         filter_height(txs, lo, hi).select("txid", "block_height", F.lit(year).cast("int").alias("year"))
         for year, lo, hi in ranges
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    out = txs.select("txid", "block_height", F.lit(None).cast("int").alias("year")).limit(0)
+    for p in parts:
         out = out.unionByName(p)
     return out.dropDuplicates(["txid"])
 

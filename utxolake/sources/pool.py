@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from utxolake.functions.jsontext import whole_object
 from utxolake.functions.money import SATOSHI_PER_COIN
 
 POOL_ENTRY = T.StructType(
@@ -31,13 +32,8 @@ _SATOSHI = f"CAST({SATOSHI_PER_COIN} AS DECIMAL(9,0))"
 
 
 def parsed_payload(payload: Column) -> Column:
-    """The payload as ``map<txid, entry>``; null when it is not one valid JSON object.
-
-    Parsed as the only item of a list, because the parser ignores what follows a
-    complete object.
-    """
-    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(POOL_DOCUMENT), {"mode": "PERMISSIVE"})
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    """The payload as ``map<txid, entry>``; null when it is not one valid JSON object."""
+    return whole_object(payload, POOL_DOCUMENT)
 
 
 def with_parsed(polls: DataFrame) -> DataFrame:
@@ -54,6 +50,21 @@ def split_valid(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def _entry_columns() -> list[Column]:
+    return [
+        F.expr(f"CAST(e.fee * {_SATOSHI} AS BIGINT)").alias("fee_sat"),
+        F.col("e.vsize").alias("vsize"),
+        F.col("e.time").alias("time"),
+        F.col("e.height").alias("height"),
+    ]
+
+
+def snapshot_entries(snapshots: DataFrame, *keep: str) -> DataFrame:
+    """One row per stored snapshot and pool entry, with the columns ``keep`` of the snapshot."""
+    entries = snapshots.select("ts", *keep, F.explode(parsed_payload(F.col("payload"))).alias("txid", "e"))
+    return entries.select("ts", *keep, "txid", *_entry_columns())
+
+
 def pool_entries(polls: DataFrame) -> DataFrame:
     """One row per valid poll and pool entry (txid)."""
     valid, _ = split_valid(polls)
@@ -63,10 +74,7 @@ def pool_entries(polls: DataFrame) -> DataFrame:
         "poll_id",
         "polled_at",
         "txid",
-        F.expr(f"CAST(e.fee * {_SATOSHI} AS BIGINT)").alias("fee_sat"),
-        F.col("e.vsize").alias("vsize"),
-        F.col("e.time").alias("time"),
-        F.col("e.height").alias("height"),
+        *_entry_columns(),
     )
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from oracle import assert_same
 from utxolake.plans.coverage import STREAM_STATUS_SQL
 from utxolake.sources import tables
+from utxolake.streaming import alerts as SA
 from utxolake.streaming import blocks as SB
 from utxolake.streaming import pool as SP
 
@@ -90,3 +91,31 @@ def test_pool_stream_late_and_repeated_polls(spark, data_root, tmp_path):
         stream = tables.stream_table(spark, str(tmp_path), "pool_polls", files_per_batch=1)
         SP.run_pool_stream(spark, stream, paths).awaitTermination()
         assert_same(SP.current_hourly(spark, paths), folder, SP.STREAM_POOL_SNAPSHOTS_SQL)
+
+
+def test_pool_alerts_over_late_polls_and_restarts(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.1")
+    polls = pq.read_table(os.path.join(folder, "pool_polls.parquet")).sort_by("received_at")
+    (tmp_path / "pool_polls.parquet").mkdir()
+    paths, parts = SA.AlertPaths(str(tmp_path / "out")), 6
+    chain = tables.stream_table(spark, folder, "chain_txs")
+    for i in range(parts):
+        start, end = (polls.num_rows * k // parts for k in (i, i + 1))
+        _write(polls.slice(start, end - start), tmp_path / "pool_polls.parquet", f"part-{i}.parquet")
+        if i % 2:  # every run finds two new files, and the ledger comes after the first of them
+            stream = tables.stream_table(spark, str(tmp_path), "pool_polls", files_per_batch=1)
+            SA.run_pool_watch(spark, stream, paths).awaitTermination()
+            SA.run_ledger_watch(spark, chain, paths).awaitTermination()
+    assert spark.read.parquet(paths.events).count() > 0  # some alerts were settled on the way
+    assert_same(SA.current_alerts(spark, paths), folder, SA.STREAM_POOL_ALERTS_SQL)
+    last = spark.read.parquet(str(tmp_path / "pool_polls.parquet" / f"part-{parts - 1}.parquet"))
+    SA.watch_batch(spark, last, parts - 1, paths)  # a replay repeats no alert
+    assert_same(SA.current_alerts(spark, paths), folder, SA.STREAM_POOL_ALERTS_SQL)
+
+
+def test_pool_alerts_without_valid_polls(spark, tmp_path):
+    paths = SA.AlertPaths(str(tmp_path / "out"))
+    polls = spark.createDataFrame([], "poll_id long, polled_at timestamp, received_at timestamp, size int, bytes long, payload string")
+    SA.watch_batch(spark, polls, 0, paths)
+    spark.createDataFrame([("a",)], "txid string").write.parquet(paths.confirmed)
+    assert SA.current_alerts(spark, paths).count() == 0

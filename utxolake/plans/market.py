@@ -71,7 +71,7 @@ def pool_at_confirmation(txs: DataFrame, snapshots: DataFrame) -> DataFrame:
     of its entries.
     """
     path = run_dir(txs.sparkSession, "pool-at-confirmation")
-    own = txs.select("txid", "block_height", "ts", "feerate")
+    own = stored(txs.select("txid", "block_height", "ts", "feerate"), f"{path}/own")
     seen = stored(latest_before(own, snapshots, event="snapshot_ts"), f"{path}/times")
     judged = stored(own.join(seen, "ts").drop("ts"), f"{path}/transactions")
     parts = judged.groupBy("snapshot_ts").agg(F.ceil(F.count("feerate") / TRANSACTIONS_PER_SWEEP).alias("parts"))

@@ -154,14 +154,13 @@ def sampled_to_targets(
     aims = {key: tempered_targets(cells, key, temperature) for key in categories} | (targets or {})
     raked = rake(cells, aims, f"{path}/free")
     rates = rake(raked, aims, f"{path}/bounded", size=sample_size(raked))
-    rates = rates.select(F.struct(*categories).alias("_cell"), (F.col("weight") / F.col("tokens")).alias("_probability"))
+    rates = rates.select(F.struct(*categories).alias("rated_cell"), (F.col("weight") / F.col("tokens")).alias("rate"))
     ticket = F.pmod(F.xxhash64(draw_by, F.lit("mixing")), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    joined = docs.withColumns({"_of_cell": F.struct(*cell), "_tokens": tokens}).join(
-        rates, F.col("_of_cell") == F.col("_cell"), "left"
-    )
-    probability = F.when(F.col("_tokens") > 0, F.coalesce("_probability", F.lit(0.0))).otherwise(0.0)
-    result = F.struct(F.col("_tokens").alias("tokens"), probability.alias("probability"), (ticket < probability).alias("sampled"))
-    return joined.withColumn(name, result).drop("_of_cell", "_tokens", "_cell", "_probability")
+    rows = docs.select(F.struct("*").alias("document"), F.struct(*cell).alias("cell"), tokens.alias("tokens"), ticket.alias("ticket"))
+    joined = rows.join(rates, F.col("cell") == F.col("rated_cell"), "left")
+    probability = F.when(F.col("tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0)
+    result = F.struct("tokens", probability.alias("probability"), (F.col("ticket") < probability).alias("sampled"))
+    return joined.select("document.*", result.alias(name))
 
 
 def mixed_documents(docs: DataFrame, name: str = "mixing") -> DataFrame:

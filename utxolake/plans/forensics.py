@@ -25,6 +25,7 @@ from utxolake.operators.graph import (
     taint_hops,
 )
 from utxolake.operators.ingest import INGESTED_CTES_SQL
+from utxolake.operators.layering import layering
 from utxolake.operators.ranking import page_rank
 from utxolake.operators.tracing import taint_fifo
 from utxolake.plans.transactions import ledger_from
@@ -96,6 +97,10 @@ def wallet_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     return wallet_flows(ledger_from(spark, folder))
 
 
+def layering_job(spark: SparkSession, folder: str) -> DataFrame:
+    return layering(ledger_from(spark, folder))
+
+
 def wallet_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Wallets ranked by the payments that lead to them; services and hubs come out on top."""
     return page_rank(wallet_flows(ledger_from(spark, folder)))
@@ -207,3 +212,22 @@ SELECT start_txid, count(*) AS length, CAST(sum(peeled) AS BIGINT) AS peeled_sat
        min(CASE WHEN txid = start_txid THEN height END) AS start_height, max(height) AS end_height
 FROM chain JOIN nodes USING (txid) GROUP BY start_txid
 """
+
+LAYERING_SQL = INGESTED_CTES_SQL + """
+, edges AS (
+  SELECT DISTINCT o.txid AS a, o.pos, i.txid AS b, coalesce(o.sat, 0) AS sat
+  FROM ins i JOIN outs o ON o.txid = i.prev_txid AND o.pos = i.prev_vout WHERE o.txid <> i.txid),
+links AS (SELECT DISTINCT a, b FROM edges),
+ways AS (
+  SELECT x.a AS s, y.b AS t, [x.b] AS between FROM links x JOIN links y ON y.a = x.b WHERE x.a <> y.b
+  UNION ALL
+  SELECT x.a, z.b, [x.b, y.b] FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = y.b
+  WHERE x.a <> y.b AND x.a <> z.b AND x.b <> z.b),
+pairs AS (
+  SELECT s, t, count(*) AS ways, list(between) AS all_ways, list(DISTINCT between[-1]) AS ends FROM ways GROUP BY s, t HAVING count(*) > 1)
+SELECT s AS source_txid, t AS target_txid, ways,
+       (SELECT CAST(sum(sat) AS BIGINT) FROM edges e WHERE e.b = t AND list_contains(ends, e.a)) AS value_sat,
+       ls.height AS source_height, lt.height AS target_height
+FROM pairs JOIN ledger ls ON ls.txid = s JOIN ledger lt ON lt.txid = t
+WHERE len(list_filter(all_ways[1], lambda n: len(list_filter(all_ways, lambda w: list_contains(w, n))) = ways)) = 0
+"""

@@ -3,13 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from utxolake.llm.boosted_trees import BoostedTrees
-from utxolake.llm.decontaminate import align, benchmark_leaks
+from utxolake.llm.decontaminate import MIN_SIMILARITY, PassageIndex, align, benchmark_leaks
 from utxolake.llm.language_id import fit_language_model, identify_languages, is_held_out
 from utxolake.llm.quality import STATISTICS, fit_quality_model, quality_rules
+from utxolake.llm.words import WordHasher
 
 SYLLABLES = {"de": ["sch", "ung", "ein", "ü", "keit"], "fr": ["eau", "oi", "é", "tion", "que"], "en": ["th", "ing", "er", "ly", "wh"]}
 
@@ -117,3 +119,20 @@ def test_evenly_edited_leaks_are_found(spark, edit):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     got = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i % 4) for i in range(60)}
+
+
+def test_long_documents_in_stretches_give_the_same_leaks():
+    """Copies of made-up items lie at every distance from the borders of the stretches."""
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(400)]
+    items = [" ".join(rng.choice(words, n)) for n in (12, 40, 64, 200)]
+    index = PassageIndex(pa.table({"item_id": [0, 1, 2, 3], "text": items}))
+    text = " ".join(" ".join(rng.choice(words, rng.integers(40, 90))) + " " + items[k % 4] for k in range(120))
+    hashed = WordHasher()(np.frombuffer(text.encode(), dtype=np.uint8))
+    whole = index.leaks(hashed, MIN_SIMILARITY, stretch=len(hashed))
+    assert [similarity for _, similarity, _ in whole] == [1.0] * 4
+    for stretch in (300, 1000, 4096):
+        assert [leak[:2] for leak in index.leaks(hashed, MIN_SIMILARITY, stretch)] == [leak[:2] for leak in whole]
+    for offset in range(0, 700, 37):  # a single copy, near a border or across it
+        one = np.concatenate([hashed[:60].repeat(offset)[:offset] * np.uint64(3), index.passages[1], np.full(900, 5, dtype=np.uint64)])
+        assert (1, 1.0) in [leak[:2] for leak in index.leaks(one, MIN_SIMILARITY, 300)]

@@ -16,7 +16,9 @@ common ones.  At a wanted similarity of a half, the only copies without a seed
 are those with a foreign word between all of the passage's words; their score
 exceeds the limit by one point at most.
 
-Documents are never shuffled.  The benchmark goes to the workers in blocks of
+Long documents are searched in stretches that overlap by more than a copy can
+span, so the time they take grows with their length.  Documents are never
+shuffled.  The benchmark goes to the workers in blocks of
 at most ``BLOCK_BYTES`` of text, one pass for each block.
 
 Defined results: words compare without regard to the case of A-Z and to ASCII
@@ -44,6 +46,8 @@ SEED_WORDS = 2
 PLACE_WORDS = 16
 MIN_SIMILARITY = 0.5
 BLOCK_BYTES = 8 << 20
+#: Words of a document searched at once, and how many of them the next stretch repeats.
+STRETCH_WORDS, OVERLAP_WORDS = 2048, 4 * PASSAGE_WORDS
 #: Places aligned at once.
 BATCH_PLACES = 256
 
@@ -114,8 +118,16 @@ class PassageIndex:
         own = np.arange(lengths.sum()) + np.repeat(self._first_word[passages] - starts, lengths)
         return np.add.reduceat(present[self._word[own]], starts, dtype=np.int64)
 
-    def leaks(self, words: np.ndarray, min_similarity: float) -> list[tuple[int, float, int]]:
-        """(item, similarity, end word) of every item found in a text."""
+    def leaks(self, words: np.ndarray, min_similarity: float, stretch: int = STRETCH_WORDS) -> list[tuple[int, float, int]]:
+        """(item, similarity, end word) of every item found in a text, where it is most similar."""
+        found: dict[int, tuple[float, int]] = {}
+        for start in range(0, max(1, len(words) - OVERLAP_WORDS), stretch):
+            for item, similarity, end in self._leaks(words[start : start + stretch + OVERLAP_WORDS], min_similarity):
+                if similarity > found.get(item, (0.0, 0))[0]:
+                    found[item] = (similarity, start + end)
+        return [(item, *best) for item, best in sorted(found.items())]
+
+    def _leaks(self, words: np.ndarray, min_similarity: float) -> list[tuple[int, float, int]]:
         runs = ngram_hashes(words, SEED_WORDS)
         hits = self.known(runs)
         if not len(hits):

@@ -1,10 +1,16 @@
 """Jobs over documents, wallets and chains on hand-written rows (all made up for the tests)."""
 
+import datetime as dt
 import json
 
+from oracle import assert_same
 from rows import coinbase, frame, out, outs, spend, tx
 from utxolake.operators.graph import peel_chains
-from utxolake.plans import forensics, transactions
+from utxolake.operators.joins import latest_before
+from utxolake.plans import forensics, market, transactions
+from utxolake.sources.loaders import union_ranges
+
+T0 = dt.datetime(2024, 7, 1)
 
 
 def test_block_documents_are_ingested_or_set_aside(spark, tmp_path):
@@ -58,3 +64,21 @@ def test_peel_chain_of_any_length_and_its_forks(spark):
     ]
     assert [tuple(r) for r in peel_chains(frame(spark, txs)).collect()] == [("s00", n + 1, n + 1, 1, 90)]
     assert peel_chains(frame(spark, [])).count() == 0
+
+
+def test_no_ranges_give_no_rows(spark):
+    txs = spark.createDataFrame([("a", 5)], "txid string, block_height int")
+    assert union_ranges(txs, []).count() == 0
+    assert [tuple(r) for r in union_ranges(txs, [(2013, 1, 5), (2014, 5, 9)]).select("txid", "block_height").collect()] == [("a", 5)]
+
+
+def test_latest_event_is_strictly_before_and_may_lie_days_back(spark):
+    at = lambda *hours: spark.createDataFrame([(T0 + dt.timedelta(hours=h),) for h in hours], "ts timestamp")
+    got = {(r.ts - T0, r.event_ts - T0) for r in latest_before(at(0, 5, 6, 6, 500), at(5, 2, 30)).collect()}
+    hour = lambda h: dt.timedelta(hours=h)
+    assert got == {(hour(5), hour(2)), (hour(6), hour(5)), (hour(500), hour(30))}
+
+
+def test_hot_snapshots_are_swept_in_parts(spark, data_root, monkeypatch):
+    monkeypatch.setattr(market, "TRANSACTIONS_PER_SWEEP", 50)
+    assert_same(market.pool_at_confirmation_job(spark, f"{data_root}/odd"), f"{data_root}/odd", market.POOL_AT_CONFIRMATION_SQL)

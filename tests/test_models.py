@@ -75,3 +75,55 @@ def test_anomalies_are_few_and_hold_the_extremes(spark, sf001):
     found = jobs.ml_anomaly_job(spark, sf001).join(features_job(spark, sf001).select("txid", "fee_per_input"), "txid").toPandas()
     assert 0.04 <= found.is_anomaly.mean() <= 0.06
     assert found[found.fee_per_input > found.fee_per_input.quantile(0.999)].is_anomaly.mean() >= 0.5
+
+
+def test_custom_model_learns_its_target(spark, sf001):
+    """Size grows with inputs and outputs, so a linear model of them explains most of it on unseen rows."""
+    rows = jobs.ml_custom_job(spark, sf001).toPandas()
+    error = ((rows.vsize - rows.predicted_vsize) ** 2).mean()
+    assert len(rows) > 50 and error < 0.3 * rows.vsize.var(ddof=0)
+
+
+def test_clusters_are_apart(spark, sf001):
+    rows = jobs.ml_kmeans_job(spark, sf001).toPandas()
+    assert set(rows.cluster) == set(range(5)) and rows.txid.is_unique
+    assert rows.silhouette.nunique() == 1 and rows.silhouette[0] > 0.3
+
+
+def test_importances_are_shares(spark, sf001):
+    rows = jobs.feature_importance_job(spark, sf001).toPandas()
+    assert (rows.importance >= 0).all()
+    assert rows.groupby("model").importance.sum().to_dict() == pytest.approx({name: 1.0 for name in rows.model.unique()})
+    assert all(part.importance.is_monotonic_decreasing and part.importance.iloc[0] > 0.1 for _, part in rows.groupby("model", sort=False))
+
+
+def test_scenario_prices(spark, sf001):
+    priced = jobs.ml_scenario_job(spark, sf001).toPandas().set_index("scenario_id")
+    wanted = spark.read.parquet(f"{sf001}/fee_scenarios.parquet").toPandas().set_index("scenario_id")
+    assert set(priced.index) == set(wanted.index)
+    fees = [math.floor(priced.optimal_feerate[i] * wanted.vsize[i]) if wanted.vsize[i] else 0 for i in priced.index]
+    assert priced.estimated_fee.tolist() == fees and priced.estimated_fee.max() > 0
+
+
+def test_saved_models_score_all_rows(spark, sf001, tmp_path):
+    """Every transaction gets the predictions of the saved models; the column of a model that had too few rows is null."""
+    txs = features_job(spark, sf001)
+    priced = txs.filter("feerate > 0").count() >= jobs.MIN_POSITIVE_FEERATES
+    scored = jobs.score_transactions_job(spark, sf001).toPandas()
+    assert scored.txid.is_unique and set(scored.txid) <= {r.txid for r in txs.collect()} and len(scored) == min(1000, txs.count())
+    assert scored.coinjoin_probability.between(0, 1).all() and scored.cluster.between(0, 4).all()
+    assert (scored.predicted_feerate.notna() == priced).all() and 0 < scored.is_anomaly.mean() < 0.5
+
+
+def test_yearly_model_report(spark):
+    schema = "year int, coinjoin_probability double, equal_output_int int, coinjoin_score double, feerate double, predicted_feerate double, cluster int, is_anomaly boolean"
+    rows = [(2020, 0.9, 1, 0.8, 2.0, 4.0, 0, True), (2020, 0.1, 0, 0.0, 4.0, 4.0, 1, False), (2021, 0.2, 0, 0.0, 1.0, 3.0, 4, False)]
+    report = {r.year: r for r in jobs.yearly_ml_report(spark.createDataFrame(rows, schema)).collect()}
+    assert (report[2020].tx_count, report[2020].cluster_0_pct, report[2020].cluster_4_pct) == (2, 50.0, 0.0)
+    assert (report[2021].tx_count, report[2021].cluster_4_pct) == (1, 100.0)
+
+
+def test_loaded_models_predict_the_same(spark, sf001):
+    rows = jobs.model_roundtrip_job(spark, sf001).collect()
+    assert {r.model for r in rows} == {"coinjoin", "feerate", "clustering", "anomaly"}
+    assert all(r.identical and r.rows > 0 for r in rows)

@@ -26,6 +26,7 @@ from utxolake.operators.graph import (
 )
 from utxolake.operators.ingest import INGESTED_CTES_SQL
 from utxolake.operators.layering import layering
+from utxolake.operators.merges import add_blocks, stored_merges
 from utxolake.operators.ranking import page_rank
 from utxolake.operators.tracing import taint_fifo
 from utxolake.plans.transactions import ledger_from
@@ -63,6 +64,13 @@ def addr_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return address_clusters(paying_addresses(ledger_from(spark, folder)))
 
 
+def wallet_merges_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which block revealed that known wallets belong together."""
+    base = run_dir(spark, "wallets")
+    add_blocks(ledger_from(spark, folder), base)
+    return stored_merges(spark, base)
+
+
 def wallet_flows(txs: DataFrame) -> DataFrame:
     """(from_wallet, to_wallet, transactions, value_sat, first_height, last_height) between different wallets.
 

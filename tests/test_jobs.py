@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 
+import pytest
+
 from oracle import assert_same
 from rows import coinbase, frame, out, outs, spend, tx
 from utxolake.operators.graph import peel_chains
 from utxolake.operators.joins import latest_before
 from utxolake.plans import forensics, market, transactions
-from utxolake.sources.loaders import union_ranges
+from utxolake.sources.loaders import SCAN_TRAINING_SQL, newest_heights, scan_training_job, union_ranges
 
 T0 = dt.datetime(2024, 7, 1)
 
@@ -82,3 +84,13 @@ def test_latest_event_is_strictly_before_and_may_lie_days_back(spark):
 def test_hot_snapshots_are_swept_in_parts(spark, data_root, monkeypatch):
     monkeypatch.setattr(market, "TRANSACTIONS_PER_SWEEP", 50)
     assert_same(market.pool_at_confirmation_job(spark, f"{data_root}/odd"), f"{data_root}/odd", market.POOL_AT_CONFIRMATION_SQL)
+
+
+@pytest.mark.parametrize("n", [1, 250])
+def test_training_load_stops_at_the_height_that_completes_it(spark, sf001, n):
+    assert_same(scan_training_job(spark, sf001, n), sf001, SCAN_TRAINING_SQL.replace("LIMIT 100000", f"LIMIT {n}"))
+
+
+def test_newest_heights(spark):
+    rows = spark.createDataFrame([(h,) for h in [1, 2, 2, 3, 3, 3]], "block_height int")
+    assert [newest_heights(rows, n).count() for n in (1, 3, 4, 6, 7)] == [3, 3, 5, 6, 6]

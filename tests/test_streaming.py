@@ -71,7 +71,8 @@ def test_dedup_stream_equals_batch(spark, sf001, tmp_path):
     assert_same(SB.stream_dedup_job(spark, sf001), sf001, SB.STREAM_DEDUP_SQL)
     split_table(sf001, "chain_txs", tmp_path, 3)
     stream = tables.stream_table(spark, str(tmp_path), "chain_txs", files_per_batch=1)
-    SB.run_dedup_stream(spark, stream, str(tmp_path / "first"), str(tmp_path / "checkpoint")).awaitTermination()
+    SB.run_dedup_stream(stream, str(tmp_path / "first"), str(tmp_path / "checkpoint")).awaitTermination()
+    SB.dedup_batch(tables.read_table(spark, sf001, "chain_txs"), str(tmp_path / "first"))  # a batch that runs again
     assert_same(SB.stored_first_delivery(spark, str(tmp_path / "first")), sf001, SB.STREAM_DEDUP_SQL)
 
 

@@ -1,8 +1,10 @@
 """Loading slices of the ingested transactions for analysis and models.
 
-* newest-N loads (training, scoring): a top-k by height with txid as the
-  tie-break, planned as ``TakeOrderedAndProject`` (each task keeps its own
-  top N, the driver merges N rows per task - never a full sort);
+* newest-N loads: a top-k by height with txid as the tie-break, planned as
+  ``TakeOrderedAndProject`` (each task keeps its own top N, and one task
+  merges them).  For the many rows of a training load, rows are first counted
+  per height; only those from the height that completes N are ingested and
+  sorted, so the last task gets at most N rows and the rest of one block;
 * a repeatable per-year sample: rank by ``md5(txid || salt)``, first within
   parts of each year, then among the first N of all its parts;
 * range and year filters written as plain predicates on the height and on
@@ -16,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from utxolake.functions.timeparts import epoch_seconds, utc_year, year_bounds
-from utxolake.operators.ingest import INGESTED_CTES_SQL, ingested_from
-from utxolake.sources.tables import SAMPLING_RANGES, read_table
+from utxolake.operators.ingest import INGESTED_CTES_SQL, ingest_transactions, ingested_from
+from utxolake.sources.blocks import ledger
+from utxolake.sources.tables import CHAIN_TXS, SAMPLING_RANGES, read_table
 
 TRAINING_COLUMNS = [
     "txid", "block_height", "ts", "size", "vsize", "weight", "fee", "feerate",
@@ -34,7 +37,8 @@ FULL_COLUMNS = [
     "likely_change_index",
 ]
 
-
+#: Rows that models are trained on.
+TRAINING_ROWS = 100_000
 #: Parts of a year that are ranked on their own before the year as a whole.
 SAMPLE_SHARDS = 64
 
@@ -44,8 +48,16 @@ def newest(txs: DataFrame, n: int, columns: list[str]) -> DataFrame:
     return txs.orderBy(F.col("block_height").desc(), F.col("txid").asc()).limit(n).select(*columns)
 
 
-def scan_training(txs: DataFrame, n: int = 100_000) -> DataFrame:
-    return newest(txs, n, TRAINING_COLUMNS)
+def newest_heights(txs: DataFrame, n: int, height: str = "block_height") -> DataFrame:
+    """Rows of the newest heights that together hold ``n`` rows; all rows if there are fewer."""
+    per_height = txs.groupBy(height).agg(F.count(F.lit(1)).alias("rows"))
+    counted = per_height.withColumn("so_far", F.sum("rows").over(Window.orderBy(F.desc(height))))  # one short row a height
+    lowest = counted.filter(F.col("so_far") >= n).agg(F.max(height)).first()[0]
+    return txs if lowest is None else txs.filter(F.col(height) >= lowest)
+
+
+def scan_training(txs: DataFrame, n: int = TRAINING_ROWS) -> DataFrame:
+    return newest(newest_heights(txs, n), n, TRAINING_COLUMNS)
 
 
 def scan_recent(txs: DataFrame, n: int = 1000) -> DataFrame:
@@ -107,8 +119,10 @@ def union_ranges(txs: DataFrame, ranges: list[tuple[int, int, int]]) -> DataFram
 
 # -- jobs ---------------------------------------------------------------------
 
-def scan_training_job(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_training(ingested_from(spark, folder))
+def scan_training_job(spark: SparkSession, folder: str, n: int = TRAINING_ROWS) -> DataFrame:
+    """The newest transactions; older ones are only looked up as parents."""
+    rows = ledger(read_table(spark, folder, CHAIN_TXS))
+    return newest(ingest_transactions(newest_heights(rows, n, "height"), parents=rows), n, TRAINING_COLUMNS)
 
 
 def scan_recent_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,10 +149,13 @@ def stored_block_status(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 # -- deduplication only -------------------------------------------------------
 
-def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store the first delivery of each txid within the batch."""
-    rows = first_delivery(batch.select("txid", "height", "tx_pos"))
-    append_new(spark, rows.withColumn("delivery", F.concat_ws(":", "txid", F.lit(batch_id))), path, "delivery")
+def dedup_batch(batch: DataFrame, path: str) -> None:
+    """Store the first delivery of each txid within the batch.
+
+    Nothing stored is read, so a batch costs the same however long the stream
+    has run.  A batch that runs again adds equal rows, which count once.
+    """
+    first_delivery(batch.select("txid", "height", "tx_pos")).write.mode("append").parquet(path)
 
 
 def stored_first_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -161,9 +164,9 @@ def stored_first_delivery(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("txid").agg(first).select("txid", "first.height", "first.tx_pos")
 
 
-def run_dedup_stream(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str):
+def run_dedup_stream(stream: DataFrame, path: str, checkpoint: str):
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: dedup_batch(spark, df, batch_id, path))
+        stream.writeStream.foreachBatch(lambda df, _: dedup_batch(df, path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -192,7 +195,7 @@ def stream_status_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-dedup")
     path = os.path.join(base, "first_delivery")
-    q = run_dedup_stream(spark, stream_table(spark, folder, CHAIN_TXS), path, os.path.join(base, "_checkpoint"))
+    q = run_dedup_stream(stream_table(spark, folder, CHAIN_TXS), path, os.path.join(base, "_checkpoint"))
     q.awaitTermination()
     return stored_first_delivery(spark, path)
 

@@ -5,7 +5,8 @@ from collections import defaultdict
 import pytest
 
 from oracle import assert_same, duck_rows, spark_rows
-from utxolake.operators.graph import connected_components
+from rows import coinbase, frame, outs, spend, tx
+from utxolake.operators.graph import connected_components, spend_edges, taint_haircut, taint_hops
 from utxolake.operators.ingest import INGESTED_CTES_SQL
 from utxolake.plans import forensics as G
 
@@ -94,3 +95,19 @@ def test_taint_haircut_brute_force(spark, sf001):
     for tx, (h, t) in got.items():
         assert h == hop[tx]
         assert t == pytest.approx(taint[tx], abs=1e-9)
+
+
+def test_taint_waits_for_the_last_parent(spark):
+    """Made-up transactions: the last one is paid by a seed directly and over two others."""
+    rows = [
+        tx("seed", [coinbase()], outs(100, 100), pos=0),
+        tx("clean", [coinbase()], outs(100, 300), pos=1),
+        tx("half", [spend("seed", 0), spend("clean", 0)], outs(200), pos=2),
+        tx("quarter", [spend("half", 0), spend("clean", 1)], outs(300), pos=3),
+        tx("last", [spend("seed", 1), spend("quarter", 0)], outs(400), pos=4),
+    ]
+    txs = frame(spark, rows)
+    edges = spend_edges(txs)
+    hops = taint_hops(edges, txs.filter("txid = 'seed'"), 3)
+    taint = {r["txid"]: r["taint"] for r in taint_haircut(txs, edges, hops).collect()}
+    assert taint == pytest.approx({"seed": 1.0, "half": 0.5, "quarter": 0.2, "last": (100 + 300 * 0.2) / 400})

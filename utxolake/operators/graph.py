@@ -9,12 +9,12 @@
   frontier and visited set every hop (Parquet in the shared folder), so no
   hop recomputes the ledger and the plan does not grow with the hops.
 * **Taint haircut**: the share of a transaction's resolved input value that
-  comes from tainted parents, propagated in block order.  Written as a
-  fixed-point iteration over the reached subgraph (edges only from an earlier
-  (height, tx_pos) to a later one, so the subgraph is acyclic and the
-  iteration reaches the sequential result after as many rounds as its
-  longest path); it stops when no value changes.  A round only computes
-  transactions with a parent whose taint changed in the round before.
+  comes from tainted parents, propagated in block order.  Edges only lead from
+  an earlier (height, tx_pos) to a later one, so the reached subgraph has no
+  cycles, and a transaction's share is final once those of all its parents
+  are.  A round passes on the shares that became final in the round before; it
+  writes those that are complete now and the sums of those still waiting for a
+  parent, nothing else.
 * **Address clusters** (common-input ownership): all input addresses of one
   transaction belong to one owner, mixing transactions excluded.  Each
   transaction contributes a *star* (every input address linked to the
@@ -115,36 +115,38 @@ def taint_haircut(txs: DataFrame, edges: DataFrame, hops: DataFrame) -> DataFram
         reached.filter("hop > 0").select(F.col("txid").alias("to_txid")), "to_txid", "left_semi"
     ).select("to_txid", "from_txid", F.coalesce(F.col("value_sat"), F.lit(0)).alias("v"))
     total = ins.groupBy("to_txid").agg(F.sum("v").alias("total"))
-    # the share of a transaction's value that comes from each reached parent earlier in block order
+    # what a transaction gets from each reached parent earlier in block order
     parent_order = order.withColumnRenamed("txid", "from_txid").withColumnRenamed("ord", "p_ord")
     child_order = order.withColumnRenamed("txid", "to_txid").withColumnRenamed("ord", "c_ord")
-    shares = stored(
+    paid = stored(
         ins.join(reached.select(F.col("txid").alias("from_txid")), "from_txid", "left_semi")
         .join(parent_order, "from_txid").join(child_order, "to_txid")
         .filter(F.col("p_ord") < F.col("c_ord"))
-        .groupBy("to_txid", "from_txid").agg(F.sum("v").alias("v"))
-        .join(total, "to_txid").filter("total > 0"),
-        f"{base}/shares",
+        .groupBy("to_txid", "from_txid").agg(F.sum("v").alias("v")),
+        f"{base}/paid",
     )
-    taint = stored(reached.select("txid", F.when(F.col("hop") == 0, 1.0).otherwise(0.0).alias("taint")), f"{base}/taint-0")
-    changed = taint.filter("taint > 0").select("txid")
+    parents = paid.groupBy("to_txid").agg(F.count(F.lit(1)).alias("parents"))
+    shares = stored(paid.join(parents.join(total, "to_txid").filter("total > 0"), "to_txid"), f"{base}/shares")
+    # seeds, and transactions whose value comes from nothing reached, are known from the start
+    start = reached.join(shares.select(F.col("to_txid").alias("txid")), "txid", "left_anti")
+    rounds = [f"{base}/round-0"]
+    known = stored(start.select("txid", F.when(F.col("hop") == 0, 1.0).otherwise(0.0).alias("taint"), F.lit(0).cast("long").alias("missing")), rounds[0])
+    waiting = None
     for i in itertools.count(1):
-        # only children of transactions whose taint changed can change
-        children = shares.join(changed.withColumnRenamed("txid", "from_txid"), "from_txid", "left_semi").select("to_txid").distinct()
-        flow = (
-            shares.join(children, "to_txid", "left_semi")
-            .join(taint.withColumnRenamed("txid", "from_txid"), "from_txid")
-            .groupBy("to_txid").agg((F.sum(F.col("v") * F.col("taint")) / F.first("total")).alias("now"))
+        got = shares.join(known.select(F.col("txid").alias("from_txid"), "taint"), "from_txid").select(
+            F.col("to_txid").alias("txid"), (F.col("v") * F.col("taint")).alias("tainted"), "total", F.col("parents").alias("missing"), F.lit(1).alias("met")
         )
-        nxt = stored(
-            taint.join(flow.withColumnRenamed("to_txid", "txid"), "txid", "left").select(
-                "txid", F.coalesce("now", "taint").alias("taint"), (F.col("now") != F.col("taint")).alias("moved")
-            ),
-            f"{base}/taint-{i}",
+        if waiting is not None:
+            got = got.unionByName(waiting.withColumn("met", F.lit(0)))
+        rounds.append(f"{base}/round-{i}")
+        sums = got.groupBy("txid").agg(
+            F.sum("tainted").alias("tainted"), F.first("total").alias("total"), (F.min("missing") - F.sum("met")).alias("missing")
         )
-        taint, changed = nxt.select("txid", "taint"), nxt.filter("moved").select("txid")
-        if changed.isEmpty():
+        reckoned = stored(sums.withColumn("taint", F.col("tainted") / F.col("total")), rounds[-1])
+        known, waiting = reckoned.filter("missing = 0"), reckoned.filter("missing > 0").drop("taint")
+        if known.isEmpty():
             break
+    taint = txs.sparkSession.read.schema("txid string, taint double, missing long").parquet(*rounds).filter("missing = 0")
     return reached.join(taint, "txid").select("txid", "hop", F.least(F.greatest("taint", F.lit(0.0)), F.lit(1.0)).alias("taint"))
 
 

@@ -3,10 +3,11 @@
 import math
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from rows import coinbase, frame, outs, tx
-from utxolake.models import jobs
+from utxolake.models import jobs, pipelines
 from utxolake.models.features import features_job
 from utxolake.operators.ingest import ingest_chain
 
@@ -71,6 +72,24 @@ def test_fee_rate_model_beats_the_mean(spark, sf001):
     assert jobs.reg_metrics(jobs.ml_feerate_job(spark, sf001)).first().r2 >= 0
 
 
+def test_trees_learn_from_feature_combinations(spark):
+    """Boosting passes over one weighted row per combination, and a leaf still needs its number of rows."""
+    fitted_on = []
+
+    class Tree(DecisionTreeRegressor):
+        def _fit(self, dataset):
+            fitted_on.append(dataset.count())
+            return super()._fit(dataset)
+
+    spec = pipelines.ModelSpec("steps", ["a", "b"], lambda: Tree(labelCol="label", maxDepth=3), target=F.col("y"), leaf_rows=50)
+    rows = [(float(a), 1.0, 10.0 * a + i % 2) for a in range(3) for i in range(100)] + [(9.0, 1.0, 500.0)] * 20
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    model = pipelines.fit(spec, df)
+    found = {r.a: r.prediction_value for r in pipelines.predict(spec, model, df).distinct().collect()}
+    assert fitted_on == [4]
+    assert found == pytest.approx({0.0: 0.5, 1.0: 10.5, 2.0: (2050 + 10000) / 120, 9.0: (2050 + 10000) / 120})
+
+
 def test_anomalies_are_few_and_hold_the_extremes(spark, sf001):
     found = jobs.ml_anomaly_job(spark, sf001).join(features_job(spark, sf001).select("txid", "fee_per_input"), "txid").toPandas()
     assert 0.04 <= found.is_anomaly.mean() <= 0.06

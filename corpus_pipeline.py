@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from utxolake.llm import decontaminate, language_id, mixing, near_dedup, token_files
 from utxolake.llm.bitmap import marked_members
-from utxolake.llm.byte_cnn import ByteCNN
-from utxolake.llm.samples import labelled_sample
 from utxolake.session import run_dir
 from utxolake.sinks.tables import stored
 from utxolake.sources.tables import read_table
@@ -28,28 +26,29 @@ from utxolake.sources.tables import read_table
 LANGUAGE_LIMIT = 0.9
 
 
-def lowest_language_score(docs: DataFrame, model: ByteCNN) -> float:
+def lowest_language_score(predicted: DataFrame, languages: int) -> float:
     """Lowest score at which a document counts as written in the predicted language.
 
     Scores depend on the number of languages and on how well they were learned,
-    so the limit comes from a bounded sample of labelled documents that the
-    model has not seen: 99 % of those it gets right score higher.
+    so the limit comes from all labelled documents that the model has not seen:
+    99 % of those it gets right score higher.
     """
-    chance = 1 / len(model.classes)
-    unseen = docs.filter(language_id.is_held_out(F.col("doc_id"))).select("doc_id", "text", "lang")
-    sample = labelled_sample(unseen, "lang", "doc_id", language_id.SAMPLE_PER_LANGUAGE)
-    scores = sample.select("lang", language_id.predicted_language(F.col("text"), model).alias("prediction"))
-    usual = scores.filter("prediction.lang_pred = lang").agg(F.percentile_approx("prediction.score", 0.01)).first()[0]
+    chance = 1 / languages
+    right = predicted.filter(language_id.is_held_out(F.col("document.doc_id"))).filter("prediction.lang_pred = document.lang")
+    usual = right.agg(F.percentile_approx("prediction.score", 0.01)).first()[0]
     return chance if usual is None else chance + LANGUAGE_LIMIT * (usual - chance)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Each text is scored once, into a table that both the limit and the choice are read from."""
     model = language_id.fit_language_model(docs.filter(~F.coalesce(language_id.is_held_out(F.col("doc_id")), F.lit(False))))
     if model is None:
         return docs
-    prediction = language_id.predicted_language(F.col("text"), model)
-    known = (prediction["lang_pred"] != language_id.UNDETERMINED) & (prediction["score"] >= lowest_language_score(docs, model))
-    return docs.filter(known)
+    predicted = docs.select(F.struct("*").alias("document"), language_id.predicted_language(F.col("text"), model).alias("prediction"))
+    predicted = stored(predicted, f"{run_dir(spark, 'languages')}/predicted")
+    prediction, lowest = F.col("prediction"), lowest_language_score(predicted, len(model.classes))
+    known = (prediction["lang_pred"] != language_id.UNDETERMINED) & (prediction["score"] >= lowest)
+    return predicted.filter(known).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,10 @@
 import random
 
 import corpus_pipeline
+import pytest
+from pyspark.sql import functions as F
+
+from utxolake.llm.language_id import is_held_out
 
 
 def test_stages_keep_columns_and_only_remove_rows(spark, sf0001, tmp_path):
@@ -50,6 +54,15 @@ def test_texts_in_no_known_language_are_dropped(spark, sf001):
     assert sum(r.doc_id >= 0 for r in kept) >= 0.98 * docs.count()
 
 
+def test_language_limit_comes_from_all_unseen_documents(spark):
+    """Made-up scores: one in 80 of the unseen documents scores 0.6, the others 0.9."""
+    unseen = [r.id for r in spark.range(20_000).filter(is_held_out(F.col("id"))).collect()]
+    scores = {i: 0.9 if k % 80 else 0.6 for k, i in enumerate(unseen)}
+    rows = [((i, "en"), ("en", scores.get(i, 0.1))) for i in range(20_000)]
+    predicted = spark.createDataFrame(rows, "document struct<doc_id long, lang string>, prediction struct<lang_pred string, score double>")
+    assert corpus_pipeline.lowest_language_score(predicted, 2) == pytest.approx(0.5 + corpus_pipeline.LANGUAGE_LIMIT * 0.1)
+
+
 def test_stages_keep_columns_with_clashing_names(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").selectExpr(
         "*", "1 AS row", "2 AS _cell", "3 AS _tokens", "4 AS mixing", "5 AS key", "6 AS listed", "7 AS special", "8 AS document"

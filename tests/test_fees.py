@@ -1,5 +1,7 @@
 """Fee rules on hand-written transactions (all ids and values made up for the tests)."""
 
+import re
+
 from rows import coinbase, frame, outs, spend, tx
 from utxolake.operators.fees import tx_fees
 from utxolake.operators.ingest import ingest_chain
@@ -59,3 +61,10 @@ def test_first_delivery_wins_and_sizes_default(spark):
     assert (got["a"].block_height, got["a"].size, got["a"].vsize, got["a"].weight) == (10, 0, 0, 0)
     assert (got["b"].size, got["b"].vsize, got["b"].weight) == (100, 100, 400)
     assert got["a"].feerate is None
+
+
+def test_ingest_shuffles_no_scripts_and_addresses(spark, capsys):
+    """The arrays of a transaction stay where they are stored; measures and references travel."""
+    ingest_chain(frame(spark, [tx("a", [coinbase()], outs(1))])).explain("formatted")
+    nodes = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+    assert len(nodes) >= 3 and not any(re.search(r"[ \[](vin|vout)#", node) for node in nodes)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from utxolake.models import dbscan as D
 from utxolake.models import jobs as J
 from utxolake.models.dbscan import EPS, MIN_POINTS, dbscan, neighbour_cells, standardize
 from utxolake.models.features import CLUSTER_FEATURES
@@ -138,3 +139,16 @@ def test_dbscan_plan_has_no_python_in_distance_work(spark, sf001):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert out.filter(F.col("cluster") < -1).isEmpty()
+
+
+def test_points_are_not_compared_where_boxes_are_enough(spark, monkeypatch):
+    compared, within = [], D._within
+
+    def counted(probes, *rest):
+        compared.append(probes.count())
+        return within(probes, *rest)
+
+    monkeypatch.setattr(D, "_within", counted)
+    X = np.random.default_rng(5).uniform(0, 4, (4000, 2))
+    assert {r["cluster"] for r in dbscan(_rows(spark, X), "key", "x").collect()} == {0}
+    assert compared == [0, 0]

@@ -26,15 +26,15 @@ The plan never builds all pairs of a group:
    actually occur.  Only occupied neighbours are ever produced; the grid's
    full neighbourhood (hundreds of thousands of offsets in eight dimensions)
    is never enumerated.
-4. **Box bounds before points.**  A point whose farthest distance to a
-   neighbour cell's box is within ``eps`` takes the whole cell (its weight,
-   or its cluster) at once; a point whose nearest distance exceeds ``eps``
-   skips it.  Only cells straddling the ``eps`` sphere are compared point by
-   point, as an equi-join on the cell (adaptive execution splits a hot cell),
-   and edge tests are semi-joins that stop at the first match.
-5. **Clusters** are connected components over cells holding core points
-   (large-star / small-star rounds), numbered 0, 1, ... in the order of their
-   smallest cell.
+4. **Box bounds before points.**  The points of a cell are grouped in boxes of
+   an eighth of its side, with the bounds of what they really span.  Where the
+   farthest distance between two boxes is within ``eps``, the whole box counts;
+   where the nearest exceeds ``eps``, it is skipped.  Points are compared only
+   between boxes on the edge of the ``eps`` sphere, and only where the bounds
+   left a question open: whether a point of a sparse cell is core, or whether
+   two cells that no other cells connect belong together.
+5. **Clusters** are connected components over cells holding core points,
+   numbered 0, 1, ... in the order of their smallest cell.
 
 Exact DBSCAN has no sub-quadratic bound in three or more dimensions, so
 adversarial inputs (two huge, nearly touching sparse regions) still cost
@@ -43,7 +43,9 @@ point comparisons; these are spread over the cluster by the joins above.
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +56,8 @@ from utxolake.sinks.tables import stored
 
 EPS = 0.5
 MIN_POINTS = 5
+#: Boxes along each side of a cell.
+BOXES = 8
 
 
 def standardize(df: DataFrame, columns: list[str], out: str = "x") -> DataFrame:
@@ -75,22 +79,30 @@ def standardize(df: DataFrame, columns: list[str], out: str = "x") -> DataFrame:
     return df.withColumn(out, F.array(*parts))
 
 
-def _dist2_expr(a: str, b: str) -> F.Column:
-    return F.expr(f"aggregate(zip_with({a}, {b}, (u, v) -> (u - v) * (u - v)), 0D, (acc, t) -> acc + t)")
+def _sum(terms: list[F.Column]) -> F.Column:
+    return functools.reduce(operator.add, terms)
 
 
-def _box_dist2_exprs(x: str, cell: str, side: float) -> tuple[F.Column, F.Column]:
-    """Squared nearest and farthest distance from point ``x`` to the box of ``cell``."""
-    s = repr(float(side))
-    near = F.expr(
-        f"aggregate(zip_with({x}, {cell}, (v, g) -> greatest(g * {s} - v, v - (g + 1) * {s}, 0D)), "
-        "0D, (acc, t) -> acc + t * t)"
-    )
-    far = F.expr(
-        f"aggregate(zip_with({x}, {cell}, (v, g) -> greatest(abs(v - g * {s}), abs(v - (g + 1) * {s}))), "
-        "0D, (acc, t) -> acc + t * t)"
+def _dist2(a: str, b: str, dims: int) -> F.Column:
+    gaps = [F.col(a)[i] - F.col(b)[i] for i in range(dims)]
+    return _sum([gap * gap for gap in gaps])
+
+
+def _bounds(a: tuple[str, str], b: tuple[str, str], dims: int) -> tuple[F.Column, F.Column]:
+    """Squared nearest and farthest distance between two boxes, each given by its lowest and highest corner."""
+    over = [F.col(a[0])[i] - F.col(b[1])[i] for i in range(dims)]
+    under = [F.col(b[0])[i] - F.col(a[1])[i] for i in range(dims)]
+    near = [F.greatest(o, u, F.lit(0.0)) for o, u in zip(over, under)]
+    far = [F.greatest(-o, -u) for o, u in zip(over, under)]
+    return _sum([gap * gap for gap in near]), _sum([gap * gap for gap in far])
+
+
+def _boxes(points: DataFrame, dims: int) -> DataFrame:
+    """(other, box, lo, hi, box_w): what the points in each box of a cell span, and their number."""
+    corner = lambda end: F.array(*[end(F.col("x")[i]) for i in range(dims)])
+    return points.groupBy(F.col("cell").alias("other"), "box").agg(
+        corner(F.min).alias("lo"), corner(F.max).alias("hi"), F.sum("w").alias("box_w")
     )
-    return near, far
 
 
 def neighbour_cells(query: DataFrame, targets: DataFrame, dims: int) -> DataFrame:
@@ -122,6 +134,13 @@ def neighbour_cells(query: DataFrame, targets: DataFrame, dims: int) -> DataFram
     return cur.select("cell", F.col("prefix").alias("other"))
 
 
+def _within(probes: DataFrame, targets: DataFrame, dims: int, eps2: float) -> DataFrame:
+    """The probes (x, other, box) with a target point (other, box, y) near enough in that box."""
+    p, q = probes.alias("p"), targets.alias("q")
+    same_box = (F.col("p.other") == F.col("q.other")) & (F.col("p.box") == F.col("q.box"))
+    return p.join(q, same_box & (_dist2("p.x", "q.y", dims) <= eps2), "left_semi")
+
+
 def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points: int = MIN_POINTS) -> DataFrame:
     """(key, cluster, is_core) for every row of ``rows``; ``vector`` is an array<double> column.
 
@@ -132,13 +151,14 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
     dims = len(rows.select(vector).filter(F.col(vector).isNotNull()).first()[0]) if not rows.isEmpty() else 1
     side = eps / math.sqrt(dims)
     eps2 = eps * eps
-    s = repr(side)
+    s, small = repr(side), repr(side / BOXES)
 
     points = stored(
         rows.filter(F.col(vector).isNotNull())
         .groupBy(F.col(vector).alias("x"))
         .agg(F.count(F.lit(1)).alias("w"))
-        .withColumn("cell", F.expr(f"transform(x, v -> cast(floor(v / {s}) AS bigint))")),
+        .withColumn("cell", F.expr(f"transform(x, v -> cast(floor(v / {s}) AS bigint))"))
+        .withColumn("box", F.expr(f"transform(x, v -> cast(floor(v / {small}) AS bigint))")),
         f"{base}/points",
     )
     cells = stored(points.groupBy("cell").agg(F.sum("w").alias("cell_w")), f"{base}/cells")
@@ -147,68 +167,75 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
 
     # core points: dense cells wholesale, sparse cells by counting neighbours
     sparse = points.join(cells.filter(F.col("cell_w") < min_points), "cell")
-    near, far = _box_dist2_exprs("x", "other", side)
+    near, far = _bounds(("x", "x"), ("lo", "hi"), dims)
     probes = stored(
-        sparse.select("cell", "x", "cell_w")
-        .join(around, "cell")
-        .filter(F.col("other") != F.col("cell"))
-        .select("cell", "x", "other", near.alias("near2"), far.alias("far2"))
-        .filter(F.col("near2") <= eps2),
+        sparse.select("cell", "x")
+        .join(around.filter(F.col("other") != F.col("cell")), "cell")
+        .join(_boxes(points, dims), "other")
+        .filter(near <= eps2)
+        .select("x", "other", "box", "box_w", (far <= eps2).alias("whole")),
         f"{base}/probes",
     )
-    whole = (
-        probes.filter(F.col("far2") <= eps2)
-        .join(cells.withColumnRenamed("cell", "other"), "other")
-        .groupBy("x").agg(F.sum("cell_w").alias("n"))
+    known = stored(
+        sparse.select("x", F.col("cell_w").alias("n"))
+        .unionByName(probes.filter("whole").select("x", F.col("box_w").alias("n")))
+        .groupBy("x").agg(F.sum("n").alias("n")),
+        f"{base}/known",
     )
-    others = points.select(F.col("cell").alias("other"), F.col("x").alias("y"), F.col("w").alias("wy"))
+    others = points.select(F.col("cell").alias("other"), "box", F.col("x").alias("y"), F.col("w").alias("n"))
     partial = (
-        probes.filter(F.col("far2") > eps2)
-        .join(others, "other")
-        .filter(_dist2_expr("x", "y") <= eps2)
-        .groupBy("x").agg(F.sum("wy").alias("n"))
-    )
-    counts = (
-        sparse.select("x", F.col("cell_w").alias("n"))
-        .unionByName(whole).unionByName(partial)
-        .groupBy("x").agg(F.sum("n").alias("n"))
+        probes.filter(~F.col("whole")).select("x", "other", "box")
+        .join(known.filter(F.col("n") < min_points).select("x"), "x", "left_semi")
+        .join(others, ["other", "box"])
+        .filter(_dist2("x", "y", dims) <= eps2)
+        .select("x", "n")
     )
+    counts = known.unionByName(partial).groupBy("x").agg(F.sum("n").alias("n"))
     sparse_core = counts.filter(F.col("n") >= min_points).select("x")
     dense_core = points.join(cells.filter(F.col("cell_w") >= min_points), "cell").select("x")
     core = stored(
-        points.join(sparse_core.unionByName(dense_core), "x", "left_semi").select("cell", "x"),
+        points.join(sparse_core.unionByName(dense_core), "x", "left_semi").select("cell", "box", "x", "w"),
         f"{base}/core",
     )
     core_cells = core.select("cell").distinct()
+    core_boxes = stored(_boxes(core, dims).drop("box_w"), f"{base}/core_boxes")
+    core_y = core.select(F.col("cell").alias("other"), "box", F.col("x").alias("y"))
 
-    # edges between cells holding core points: box bound first, then a semi-join on distance
-    cnear, cfar = _box_dist2_exprs("x", "other", side)
+    # cells holding core points are linked by box bounds first
     pairs = (
         around.filter(F.col("cell") < F.col("other"))
         .join(core_cells, "cell", "left_semi")
         .join(core_cells.withColumnRenamed("cell", "other"), "other", "left_semi")
     )
-    cprobe = (
-        core.join(pairs, "cell")
-        .select("cell", "x", "other", cnear.alias("near2"), cfar.alias("far2"))
-        .filter(F.col("near2") <= eps2)
+    own_boxes = core_boxes.select(F.col("other").alias("cell"), F.col("box").alias("own_box"), F.col("lo").alias("own_lo"), F.col("hi").alias("own_hi"))
+    near, far = _bounds(("own_lo", "own_hi"), ("lo", "hi"), dims)
+    sure = pairs.join(own_boxes, "cell").join(core_boxes, "other").filter(far <= eps2).select("cell", "other").distinct()
+    groups = stored(
+        connected_components(
+            core_cells.select(F.col("cell").alias("node")), sure.select(F.col("cell").alias("a"), F.col("other").alias("b"))
+        ),
+        f"{base}/groups",
+    )
+    # points decide only between cells that are still apart
+    apart = (
+        pairs.join(groups.select(F.col("node").alias("cell"), F.col("component").alias("a")), "cell")
+        .join(groups.select(F.col("node").alias("other"), F.col("component").alias("b")), "other")
+        .filter("a != b")
     )
-    sure = cprobe.filter(F.col("far2") <= eps2).select("cell", "other").distinct()
-    core_y = core.select(F.col("cell").alias("other"), F.col("x").alias("y"))
     tested = (
-        cprobe.filter(F.col("far2") > eps2)
-        .join(sure, ["cell", "other"], "left_anti")
-        .alias("p")
-        .join(
-            core_y.alias("q"),
-            (F.col("p.other") == F.col("q.other")) & (_dist2_expr("p.x", "q.y") <= eps2),
-            "left_semi",
-        )
-        .select("cell", "other")
-        .distinct()
+        apart.join(own_boxes, "cell").join(core_boxes, "other").filter(near <= eps2)
+        .select("a", "b", "cell", "own_box", "other", "box", "lo", "hi")
+        .join(core.select("cell", F.col("box").alias("own_box"), "x"), ["cell", "own_box"])
+        .filter(_bounds(("x", "x"), ("lo", "hi"), dims)[0] <= eps2)
+        .select("a", "b", "x", "other", "box")
+    )
+    edges = _within(tested, core_y, dims, eps2).select("a", "b").distinct()
+    merged = connected_components(groups.select(F.col("component").alias("node")), edges)
+    comps = stored(
+        groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component")
+        .select("node", F.col("whole").alias("component")),
+        f"{base}/components",
     )
-    edges = sure.unionByName(tested).select(F.col("cell").alias("a"), F.col("other").alias("b"))
-    comps = connected_components(core_cells.select(F.col("cell").alias("node")), edges)
     numbers = (
         comps.select("component").distinct().orderBy("component").rdd.zipWithIndex()
         .map(lambda t: (t[0][0], int(t[1])))
@@ -219,22 +246,19 @@ def dbscan(rows: DataFrame, key: str, vector: str, eps: float = EPS, min_points:
     )
 
     # border points: non-core points of sparse cells within eps of a core point
-    non_core = sparse.join(core, "x", "left_anti").select("cell", "x")
+    non_core = stored(sparse.join(core, "x", "left_anti").select("cell", "x"), f"{base}/non_core")
     own = non_core.join(cell_cluster, "cell").select("x", "cluster")
-    bprobe = (
-        non_core.join(probes.select("cell", "x", "other", "far2"), ["cell", "x"])
+    near, far = _bounds(("x", "x"), ("lo", "hi"), dims)
+    met = stored(
+        non_core.join(around.filter(F.col("other") != F.col("cell")), "cell")
+        .join(core_boxes, "other")
+        .filter(near <= eps2)
         .join(cell_cluster.withColumnRenamed("cell", "other"), "other")
+        .select("x", "other", "box", "cluster", (far <= eps2).alias("whole")),
+        f"{base}/met",
     )
-    by_box = bprobe.filter(F.col("far2") <= eps2).select("x", "cluster")
-    by_point = (
-        bprobe.filter(F.col("far2") > eps2).alias("p")
-        .join(
-            core_y.alias("q"),
-            (F.col("p.other") == F.col("q.other")) & (_dist2_expr("p.x", "q.y") <= eps2),
-            "left_semi",
-        )
-        .select("x", "cluster")
-    )
+    by_box = met.filter("whole").select("x", "cluster")
+    by_point = _within(met.filter(~F.col("whole")), core_y, dims, eps2).select("x", "cluster")
     border = own.unionByName(by_box).unionByName(by_point).groupBy("x").agg(F.min("cluster").alias("cluster"))
 
     labels = (

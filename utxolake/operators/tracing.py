@@ -9,8 +9,8 @@ borders of its outputs.  Stretches in unspent outputs and in fees stay.
 
 An output is spent by the first input in a later transaction that names it; any
 other input that names it, or one whose output is unknown, brings nothing.  A
-hop touches moving stretches only, and both tables it joins them with are stored
-once.  A stretch has one way to go, so no satoshi is lost or counted twice.
+hop shuffles moving stretches only: both tables it joins them with are stored
+once, in buckets of the keys they are joined on.  A stretch has one way to go, so no satoshi is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from utxolake.functions.heuristics import is_coinbase
 from utxolake.functions.money import to_sat
 from utxolake.session import run_dir
-from utxolake.sinks.tables import stored
+from utxolake.sinks.tables import stored, stored_by
 
 #: Stands for the output of satoshi that were paid as fees.
 FEE, FEE_POS = "fee", -1
@@ -62,8 +62,8 @@ def _moves(txs: DataFrame, ranges: DataFrame) -> DataFrame:
 def taint_fifo(txs: DataFrame, seeds: DataFrame) -> DataFrame:
     """(seed_txid, txid, pos, value_sat): where the satoshi of the seeds' outputs are at the end of the ledger."""
     path = run_dir(txs.sparkSession, "taint-fifo")
-    ranges = stored(_output_ranges(txs), f"{path}/outputs")
-    moves = stored(_moves(txs, ranges), f"{path}/moves")
+    ranges = stored_by(_output_ranges(txs), f"{path}/outputs", "txid")
+    moves = stored_by(_moves(txs, ranges), f"{path}/moves", "txid", "pos")
     held = ranges.join(seeds.select("txid"), "txid", "left_semi").select("txid", F.explode("outputs").alias("o")).select(
         F.col("txid").alias("seed_txid"), "txid", F.col("o.pos").alias("pos"), F.lit(0).cast("bigint").alias("start"),
         (F.col("o.end") - F.col("o.start")).alias("end"),

@@ -4,12 +4,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rows import coinbase, frame, outs, spend, tx
+from utxolake.operators import ranking
 from utxolake.operators.graph import coinbase_seeds
 from utxolake.operators.ranking import page_rank
 from utxolake.operators.tracing import taint_fifo
 from utxolake.plans.transactions import ledger_from
+from utxolake.sinks.tables import stored_by
 
 
 def plain_fifo(rows):
@@ -87,3 +90,16 @@ def test_ranks_solve_their_equations(spark):
 
 def test_no_payments_no_ranks(spark):
     assert page_rank(spark.createDataFrame([], "from_wallet string, to_wallet string")).count() == 0
+
+
+def test_wallets_that_nothing_reaches_drop_out_of_the_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "run_dir", lambda _, purpose: str(tmp_path / purpose))
+    assert page_rank(spark.createDataFrame([(i, 999) for i in range(500)], "from_wallet long, to_wallet long")).count() == 501
+    assert spark.read.parquet(f"{tmp_path}/page-rank/round-*").count() == 1
+
+
+def test_joins_on_its_keys_leave_a_stored_table_in_place(spark, tmp_path):
+    table = stored_by(spark.range(1000).withColumn("n", F.col("id") * 2), str(tmp_path / "table"), "id")
+    joined = spark.range(0, 2000, 5).hint("merge").join(table, "id")
+    assert joined.count() == 200
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

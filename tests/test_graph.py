@@ -3,9 +3,11 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck_rows, spark_rows
 from rows import coinbase, frame, outs, spend, tx
+from utxolake.operators import graph
 from utxolake.operators.graph import connected_components, spend_edges, taint_haircut, taint_hops
 from utxolake.operators.ingest import INGESTED_CTES_SQL
 from utxolake.plans import forensics as G
@@ -111,3 +113,12 @@ def test_taint_waits_for_the_last_parent(spark):
     hops = taint_hops(edges, txs.filter("txid = 'seed'"), 3)
     taint = {r["txid"]: r["taint"] for r in taint_haircut(txs, edges, hops).collect()}
     assert taint == pytest.approx({"seed": 1.0, "half": 0.5, "quarter": 0.2, "last": (100 + 300 * 0.2) / 400})
+
+
+def test_components_have_fewer_links_each_round(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "run_dir", lambda _, purpose: str(tmp_path / purpose))
+    links = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(spark.range(2001).withColumnRenamed("id", "node"), links)
+    assert found.filter("component = 0").count() == 2001
+    written = [spark.read.parquet(str(path)).count() for path in (tmp_path / "components").glob("round-*")]
+    assert sum(written) < 6 * 2000

@@ -61,7 +61,8 @@ def paying_addresses(txs: DataFrame) -> DataFrame:
 
 
 def addr_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
-    return address_clusters(paying_addresses(ledger_from(spark, folder)))
+    payers = stored(paying_addresses(ledger_from(spark, folder)), f"{run_dir(spark, 'addr-clusters')}/payers")
+    return address_clusters(payers)
 
 
 def wallet_merges_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from utxolake.models import pipelines
+from utxolake.sinks import tables
 
 
 def shuffled(df):
@@ -14,6 +15,15 @@ def shuffled(df):
     return {name for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan) for name in re.findall(r"(\w+)#", columns)}
 
 
+def test_texts_are_shuffled_only_for_repeated_keys(spark, tmp_path):
+    texts = spark.createDataFrame([(1, "one"), (2, "two"), (None, "none")], "key int, text string")
+    assert "text" not in shuffled(tables.once_per_key(texts, "key"))
+    path = str(tmp_path / "texts")
+    for rows in (texts, texts.unionByName(texts).unionByName(spark.createDataFrame([(3, "three")] * 2, texts.schema))):
+        tables.append_new_large(spark, rows, path, "key")
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "one"), (2, "two"), (3, "three")]
+
+
 def test_restarts_of_clustering_share_the_scaled_rows(spark, monkeypatch):
     kept = []
 

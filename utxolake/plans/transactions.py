@@ -23,7 +23,7 @@ from utxolake.operators.ingest import (
     transaction_table,
 )
 from utxolake.session import run_dir
-from utxolake.sinks.tables import append_new, stored
+from utxolake.sinks.tables import append_new, append_new_large, stored
 from utxolake.sources.blocks import (
     block_transactions,
     explode_inputs,
@@ -164,7 +164,7 @@ def ingest_block_documents(
         F.when(F.col("block").isNull(), F.col("document")).alias("document"), "block"
     ), f"{base}/parsed")
     malformed = parsed.filter("block IS NULL").select(F.sha2("document", 256).alias("sha256"), "document")
-    append_new(spark, malformed, quarantine_path, "sha256")
+    append_new_large(spark, malformed, quarantine_path, "sha256")
     ingest_blocks(spark, block_transactions(parsed.filter("block IS NOT NULL")), tx_path, heur_path)
 
 

@@ -5,7 +5,9 @@ import re
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from rows import coinbase, frame, outs, spend, tx
 from utxolake.models import pipelines
+from utxolake.operators import layering
 from utxolake.sinks import tables
 
 
@@ -24,6 +26,16 @@ def test_texts_are_shuffled_only_for_repeated_keys(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "one"), (2, "two"), (3, "three")]
 
 
+def test_ways_of_money_are_kept_as_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layering, "run_dir", lambda _, purpose: str(tmp_path / purpose))
+    rows = [
+        tx("s", [coinbase()], outs(5, 6), height=1), tx("a", [spend("s", 0)], outs(5), height=2),
+        tx("b", [spend("s", 1)], outs(6), height=3), tx("t", [spend("a", 0), spend("b", 0)], outs(11), height=4),
+    ]
+    assert [tuple(r) for r in layering.layering(frame(spark, rows)).collect()] == [("s", "t", 2, 11, 1, 4)]
+    assert {kind for _, kind in spark.read.parquet(f"{tmp_path}/layering/links").dtypes} == {"bigint"}
+
+
 def test_restarts_of_clustering_share_the_scaled_rows(spark, monkeypatch):
     kept = []
 

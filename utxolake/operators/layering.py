@@ -20,14 +20,21 @@ from utxolake.sinks.tables import stored
 def layering(txs: DataFrame) -> DataFrame:
     """(source_txid, target_txid, ways, value_sat, source_height, target_height) per pair with separate ways."""
     path = run_dir(txs.sparkSession, "layering")
-    spent = spend_edges(txs).select("from_txid", "to_txid", "pos", "value_sat").filter("from_txid != to_txid").distinct()
-    links = stored(spent.groupBy("from_txid", "to_txid").agg(F.sum(F.coalesce("value_sat", F.lit(0))).alias("value_sat")), f"{path}/links")
-    splits = links.groupBy(F.col("from_txid").alias("s")).count().filter("count > 1").select("s")
-    merges = links.groupBy(F.col("to_txid").alias("t")).count().filter("count > 1").select("t")
-
-    first = links.select(F.col("from_txid").alias("s"), F.col("to_txid").alias("a")).join(splits, "s", "left_semi")
-    middle = links.select(F.col("from_txid").alias("a"), F.col("to_txid").alias("b"))
-    last = links.select(F.col("from_txid").alias("b"), F.col("to_txid").alias("t")).join(merges, "t", "left_semi")
+    # ways are many; with a number for each transaction they are short
+    numbered = stored(txs.select("txid", F.col("height").cast("int").alias("height"), F.monotonically_increasing_id().alias("id")), f"{path}/numbered")
+    spent = (
+        spend_edges(txs).select("from_txid", "to_txid", "pos", "value_sat").filter("from_txid != to_txid")
+        .join(numbered.select(F.col("txid").alias("from_txid"), F.col("id").alias("from_id")), "from_txid")
+        .join(numbered.select(F.col("txid").alias("to_txid"), F.col("id").alias("to_id")), "to_txid")
+        .select("from_id", "to_id", "pos", "value_sat").distinct()
+    )
+    links = stored(spent.groupBy("from_id", "to_id").agg(F.sum(F.coalesce("value_sat", F.lit(0))).alias("value_sat")), f"{path}/links")
+    splits = links.groupBy(F.col("from_id").alias("s")).count().filter("count > 1").select("s")
+    merges = links.groupBy(F.col("to_id").alias("t")).count().filter("count > 1").select("t")
+
+    first = links.select(F.col("from_id").alias("s"), F.col("to_id").alias("a")).join(splits, "s", "left_semi")
+    middle = links.select(F.col("from_id").alias("a"), F.col("to_id").alias("b"))
+    last = links.select(F.col("from_id").alias("b"), F.col("to_id").alias("t")).join(merges, "t", "left_semi")
     short = first.join(last.withColumnRenamed("b", "a"), "a").filter("s != t").select("s", "t", F.array("a").alias("between"), F.col("a").alias("last"))
     long = first.join(middle, "a").filter("s != b").join(last, "b").filter("t != s AND t != a")
     ways = short.unionByName(long.select("s", "t", F.array("a", "b").alias("between"), F.col("b").alias("last")))
@@ -35,13 +42,12 @@ def layering(txs: DataFrame) -> DataFrame:
     nodes = ways.select("s", "t", "last", F.explode("between").alias("node")).groupBy("s", "t", "node").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("node") == F.col("last")).alias("ends")
     )
-    values = links.select(F.col("from_txid").alias("node"), F.col("to_txid").alias("t"), "value_sat")
+    values = links.select(F.col("from_id").alias("node"), F.col("to_id").alias("t"), "value_sat")
     pairs = nodes.join(values, ["node", "t"], "left").groupBy("s", "t").agg(
         F.sum("ends").alias("ways"), F.max("n").alias("most"), F.sum(F.when(F.col("ends") > 0, F.col("value_sat"))).alias("value_sat")
     ).filter("ways > 1 AND most < ways")
-    heights = txs.select("txid", F.col("height").cast("int").alias("height"))
     return (
-        pairs.join(heights.select(F.col("txid").alias("s"), F.col("height").alias("source_height")), "s")
-        .join(heights.select(F.col("txid").alias("t"), F.col("height").alias("target_height")), "t")
-        .select(F.col("s").alias("source_txid"), F.col("t").alias("target_txid"), "ways", F.col("value_sat").cast("bigint"), "source_height", "target_height")
+        pairs.join(numbered.select(F.col("id").alias("s"), F.col("txid").alias("source_txid"), F.col("height").alias("source_height")), "s")
+        .join(numbered.select(F.col("id").alias("t"), F.col("txid").alias("target_txid"), F.col("height").alias("target_height")), "t")
+        .select("source_txid", "target_txid", "ways", F.col("value_sat").cast("bigint"), "source_height", "target_height")
     )

@@ -9,6 +9,7 @@ from rows import coinbase, frame, outs, spend, tx
 from utxolake.models import pipelines
 from utxolake.operators import layering
 from utxolake.sinks import tables
+from utxolake.streaming import blocks
 
 
 def shuffled(df):
@@ -17,6 +18,13 @@ def shuffled(df):
     return {name for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan) for name in re.findall(r"(\w+)#", columns)}
 
 
+def test_block_batches_shuffle_no_inputs_and_outputs(spark):
+    rows = [tx("a", [coinbase()], outs(50, 30)), tx("b", [spend("a", 0)], outs(40), pos=1), tx("a", [coinbase()], outs(1), pos=2)]
+    ingested = blocks.ingested_batch(frame(spark, rows), None, None)
+    assert {"vin", "vout"}.isdisjoint(shuffled(ingested)) and "txid" in shuffled(ingested)
+    assert {(r.txid, r.fee, r.outputs_count) for r in ingested.collect()} == {("a", 0, 2), ("b", 10, 1)}
+
+
 def test_texts_are_shuffled_only_for_repeated_keys(spark, tmp_path):
     texts = spark.createDataFrame([(1, "one"), (2, "two"), (None, "none")], "key int, text string")
     assert "text" not in shuffled(tables.once_per_key(texts, "key"))

@@ -9,6 +9,7 @@ query hands each micro-batch to :func:`ingest_batch`, which
    are already stored (redelivered blocks and replayed batches add nothing);
 3. resolves fees against the stored parent outputs plus the batch itself (so
    parents from earlier batches, the same batch and the same block count);
+   only measures, spent outpoints and output values are shuffled for that;
 4. appends parent values, transactions and heuristics to their stored
    tables, each append-if-absent keyed by txid.
 
@@ -27,11 +28,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utxolake.operators.fees import parent_values
-from utxolake.operators.ingest import INGESTED_CTES_SQL, heuristics_table, ingest_transactions, transaction_table
+from utxolake.operators.fees import output_sats, resolved_totals, spent_outpoints
+from utxolake.operators.ingest import INGESTED_CTES_SQL, heuristics_table, measured, transaction_table, with_input_totals
 from utxolake.plans.transactions import read_ingested
-from utxolake.session import ensure_checkpoint_dir, run_dir
-from utxolake.sinks.tables import append_new, read_stored
+from utxolake.session import run_dir
+from utxolake.sinks.tables import append_new, read_stored, stored
 from utxolake.sources.blocks import CHAIN_TX_COLUMNS, first_delivery
 from utxolake.sources.tables import CHAIN_TXS, stream_table
 
@@ -70,6 +71,26 @@ def block_status_rows(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def batch_parents(batch: DataFrame) -> DataFrame:
+    """(p_txid, p_sats) of a batch's transactions."""
+    sats = first_delivery(batch.select("txid", "height", "tx_pos", output_sats("vout").alias("p_sats")))
+    return sats.select(F.col("txid").alias("p_txid"), "p_sats")
+
+
+def ingested_batch(batch: DataFrame, transactions: DataFrame | None, parents: DataFrame | None) -> DataFrame:
+    """The ingested transactions of a batch that are not among the stored ``transactions``.
+
+    Fees are resolved with the stored ``parents`` and the batch's own.
+    """
+    rows, vals = first_delivery(measured(batch)), batch_parents(batch)
+    if transactions is not None:
+        rows = rows.join(transactions.select("txid"), "txid", "left_anti")
+    if parents is not None:
+        vals = parents.unionByName(vals.join(parents.select("p_txid"), "p_txid", "left_anti"))
+    spenders = first_delivery(batch.select("txid", "height", "tx_pos", spent_outpoints("vin").alias("spent")))
+    return with_input_totals(rows, resolved_totals(spenders, vals))
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Apply one micro-batch of block rows to the stored tables (idempotent)."""
     batch = batch.select(*CHAIN_TX_COLUMNS).persist()
@@ -79,25 +100,14 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: In
             ":", "block_hash", F.col("tx_pos").cast("string")))
         append_new(spark, bad, paths.quarantine, "quarantine_key")
 
-        stored = read_stored(spark, paths.transactions)
-        rows = first_delivery(batch)
-        if stored is not None:
-            rows = rows.join(stored.select("txid"), "txid", "left_anti")
-
-        batch_vals = parent_values(first_delivery(batch))
-        stored_vals = read_stored(spark, paths.parents)
-        if stored_vals is None:
-            vals = batch_vals
-        else:
-            vals = stored_vals.unionByName(batch_vals.join(stored_vals.select("p_txid"), "p_txid", "left_anti"))
         # Fix the batch result before writing: a write refreshes every plan that
         # reads the written path, so the rows must not depend on the stored tables.
-        ensure_checkpoint_dir(spark)
-        ingested = ingest_transactions(rows, parent_vals=vals).checkpoint(eager=True)
+        ingested = ingested_batch(batch, read_stored(spark, paths.transactions), read_stored(spark, paths.parents))
+        ingested = stored(ingested, run_dir(spark, "stream-batch"))
 
         # Transactions go last: they are what the next attempt checks, so a
         # batch that dies half way is completed by its replay.
-        append_new(spark, batch_vals, paths.parents, "p_txid")
+        append_new(spark, batch_parents(batch), paths.parents, "p_txid")
         append_new(spark, heuristics_table(ingested), paths.heuristics, "txid")
         append_new(spark, transaction_table(ingested), paths.transactions, "txid")
     finally:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rows import coinbase, frame, outs, spend, tx
 from utxolake.models import pipelines
 from utxolake.operators import layering
+from utxolake.plans import transactions
 from utxolake.sinks import tables
 from utxolake.streaming import blocks
 
@@ -25,6 +26,13 @@ def test_block_batches_shuffle_no_inputs_and_outputs(spark):
     assert {(r.txid, r.fee, r.outputs_count) for r in ingested.collect()} == {("a", 0, 2), ("b", 10, 1)}
 
 
+def test_missing_heuristics_shuffle_no_inputs_and_outputs(spark):
+    rows = [tx("a", [spend("x", 0, 1)], outs(5, 5)), tx("a", [spend("x", 0)], outs(5), pos=1), tx("b", [coinbase()], outs(5), pos=2)]
+    found = transactions.heuristics_of(frame(spark, rows), spark.createDataFrame([("a",), ("a",), ("c",)], "txid string"))
+    assert {"vin", "vout"}.isdisjoint(shuffled(found)) and "txid" in shuffled(found)
+    assert [(r.txid, r.is_rbf, r.equal_output, r.notes) for r in found.collect()] == [("a", True, True, "")]
+
+
 def test_texts_are_shuffled_only_for_repeated_keys(spark, tmp_path):
     texts = spark.createDataFrame([(1, "one"), (2, "two"), (None, "none")], "key int, text string")
     assert "text" not in shuffled(tables.once_per_key(texts, "key"))

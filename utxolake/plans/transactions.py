@@ -20,6 +20,7 @@ from utxolake.operators.ingest import (
     heuristics_table,
     ingest_chain,
     ingest_transactions,
+    measured,
     transaction_table,
 )
 from utxolake.session import run_dir
@@ -28,6 +29,7 @@ from utxolake.sources.blocks import (
     block_transactions,
     explode_inputs,
     explode_outputs,
+    first_delivery,
     ledger,
     parent_outputs,
     parsed_documents,
@@ -171,11 +173,20 @@ def ingest_block_documents(
 def backfill_heuristics(spark: SparkSession, chain_txs: DataFrame, tx_path: str, heur_path: str) -> None:
     """Add the heuristics of stored transactions that lack them; stored rows stay as they are.
 
-    The stored tables hold no inputs and outputs, so these are read from
-    ``chain_txs``, for the missing transactions alone.
+    The stored tables hold no inputs and outputs, so the heuristics are worked
+    out where ``chain_txs`` is read.  Only they are shuffled, not the inputs and
+    outputs, to find the missing transactions and their first delivery.
     """
     missing = spark.read.parquet(tx_path).select("txid").join(spark.read.parquet(heur_path).select("txid"), "txid", "left_anti")
-    append_new(spark, heuristics_view(ledger(chain_txs.join(missing, "txid", "left_semi"))), heur_path, "txid")
+    append_new(spark, heuristics_of(chain_txs, missing), heur_path, "txid")
+
+
+def heuristics_of(chain_txs: DataFrame, txids: DataFrame) -> DataFrame:
+    """Heuristics of the first delivery of each of ``txids``."""
+    names = list(H.all_heuristic_columns())
+    found = first_delivery(measured(chain_txs).select("txid", "height", "tx_pos", *names))
+    # an inner join, as Spark would move a semi join to before the heuristics
+    return found.join(txids.distinct(), "txid").select("txid", *names, F.lit("").alias("notes"))
 
 
 def ingest_blocks_job(spark: SparkSession, folder: str) -> DataFrame:

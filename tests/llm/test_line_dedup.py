@@ -46,3 +46,11 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.text) for r in drop_shared_lines(more).collect())
     assert got == [(0, ""), (1, ""), (1, ""), (1, "more"), (2, ""), (3, line)]
     assert drop_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_line_numbers_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, "a line that many documents have") for i in range(4)], "doc_id long, text string")
+    result = drop_shared_lines(docs)
+    assert result.count() == 4
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

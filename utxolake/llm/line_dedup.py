@@ -7,6 +7,8 @@ the largest id among them, so one copy of the text survives.
 
 Only 128-bit hashes of the keys, document ids and line numbers are exploded
 and shuffled; the texts move once, to meet the numbers of the lines they lose.
+These numbers are many and compress well, so their files look small enough to
+broadcast long after they are not; the join is always a sort-merge join.
 Documents per key are counted in two steps, first per key and document, so a
 line found in a third of all documents is spread over the tasks.
 
@@ -79,7 +81,8 @@ def drop_shared_lines(
         f"{base}/dropped",
     ).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"), "numbers")
     without_lines = F.arrow_udf(_without_lines, "string")
-    joined = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")), "left")
+    same_text = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text"))
+    joined = rows.join(dropped.hint("merge"), same_text, "left")
     return joined.select(
         "doc_id",
         without_lines("text", "numbers").alias("text"),

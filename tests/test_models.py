@@ -146,3 +146,11 @@ def test_loaded_models_predict_the_same(spark, sf001):
     rows = jobs.model_roundtrip_job(spark, sf001).collect()
     assert {r.model for r in rows} == {"coinjoin", "feerate", "clustering", "anomaly"}
     assert all(r.identical and r.rows > 0 for r in rows)
+
+
+def test_features_are_stored_not_kept_in_memory(spark):
+    kept = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = kept()
+    feats = jobs.stored_features(ingest_chain(frame(spark, [tx("1", [coinbase()], outs(5))])))
+    assert feats.count() == feats.count() == 1
+    assert kept() == before and len(feats.inputFiles()) > 0
